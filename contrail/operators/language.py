@@ -60,8 +60,7 @@ def _words(text: Column) -> Column:
 
 
 def _hits(words: Column, vocabulary: tuple[str, ...]) -> Column:
-    vocab = F.array(*[F.lit(x) for x in vocabulary])
-    return F.size(F.filter(words, lambda w: F.array_contains(vocab, w)))
+    return F.size(F.filter(words, lambda w: w.isin(*vocabulary)))
 
 
 def detect_language(text: Column, profiles: dict[str, tuple[str, ...]] = PROFILES) -> Column:
