@@ -34,6 +34,7 @@ F11 = BASE + ("CRSArrTime", "CRSElapsedTime", "precipitation", "rain")
 
 ROW_KEY = "_row_id"
 BUCKETS = 1 << 12
+ROWS_PER_BUCKET = 1_000_000
 MAX_TREE_DEPTH = 30
 FOREST_DEPTH = 10
 
@@ -72,6 +73,14 @@ def _u(seed: int, purpose: str, key: str = ROW_KEY) -> F.Column:
     return uniform_hash(seed, F.lit(purpose), F.col(key))
 
 
+def _bucket_count(largest_class: int) -> int:
+    """Hash buckets so that a boundary bucket holds about ``ROWS_PER_BUCKET`` rows or fewer."""
+    b = BUCKETS
+    while largest_class / b > ROWS_PER_BUCKET:
+        b *= 2
+    return b
+
+
 def _take_first(rows: DataFrame, label: str, quota, seed: int, purpose: str,
                 key: str = ROW_KEY) -> DataFrame:
     """Adds ``_take``: true for the first ``quota(n_c)`` rows of every class in hash order.
@@ -81,10 +90,11 @@ def _take_first(rows: DataFrame, label: str, quota, seed: int, purpose: str,
     reached; earlier buckets are taken whole and only that boundary bucket is
     ranked, so no class is ever ordered inside a single task.
     """
+    sizes = {r[0]: r[1] for r in rows.groupBy(label).agg(F.count(F.lit(1))).collect()}
+    buckets = _bucket_count(max(sizes.values(), default=0))
     tagged = rows.withColumn("_u", _u(seed, purpose, key)) \
-        .withColumn("_b", F.floor(F.col("_u") * BUCKETS).cast("int"))
+        .withColumn("_b", F.floor(F.col("_u") * buckets).cast("int"))
     counts = tagged.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    sizes = {r[0]: r[1] for r in counts.groupBy(label).agg(F.sum("_n")).collect()}
     quotas = {c: int(quota(n, sizes)) for c, n in sizes.items()}
     spark = rows.sparkSession
     q = spark.createDataFrame([(c, v) for c, v in quotas.items()],
@@ -202,8 +212,11 @@ def prepare(rows: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame, list
 
 def estimator(recipe: Recipe, features: list[str]) -> Pipeline:
     assembler = VectorAssembler(inputCols=features, outputCol="features")
+    # A larger node-statistics budget lets each pass over the data grow more
+    # nodes at once, so deep trees and forests need fewer passes.
     common = dict(labelCol=recipe.label, featuresCol="features", impurity="gini",
-                  maxDepth=recipe.max_depth, minInstancesPerNode=recipe.min_leaf, seed=recipe.seed)
+                  maxDepth=recipe.max_depth, minInstancesPerNode=recipe.min_leaf, seed=recipe.seed,
+                  maxMemoryInMB=1024, cacheNodeIds=True)
     if recipe.balanced:
         common["weightCol"] = "_weight"
     if recipe.model == "forest":

@@ -102,11 +102,11 @@ def path_year_month(path: F.Column) -> tuple[F.Column, F.Column]:
             F.regexp_extract(path, pattern, 2).try_cast("int"))
 
 
-def flatten_hourly(payloads: DataFrame) -> DataFrame:
+def hourly_rows(payloads: DataFrame) -> DataFrame:
     """One row per hour of every payload: parallel arrays zipped, padded with NULL.
 
-    Rows without a readable time are dropped; the result keeps one row per
-    (latitude_deg, longitude_deg, time) so repeated payloads count once.
+    Payloads without ``hourly`` and hours without a readable time are dropped;
+    repeated payloads still repeat here.
     """
     year, month = path_year_month(F.col("source_path"))
     h = "hourly"
@@ -117,10 +117,18 @@ def flatten_hourly(payloads: DataFrame) -> DataFrame:
     rows = rows.select(F.col("z.time").try_cast("timestamp_ntz").alias("time"),
                        *[F.col(f"z.{m}").alias(m) for m in WEATHER_MEASURES],
                        "latitude_deg", "longitude_deg", "start_date", "end_date", "year", "month")
-    rows = rows.filter(F.col("time").isNotNull())
+    return rows.filter(F.col("time").isNotNull())
+
+
+def flatten_hourly(payloads: DataFrame) -> DataFrame:
+    """The hourly weather table: one row per (latitude_deg, longitude_deg, time).
+
+    Repeated payloads count once; min over the struct of the other columns
+    makes the pick among copies repeatable across reruns.
+    """
+    rows = hourly_rows(payloads)
     keys = ["latitude_deg", "longitude_deg", "time"]
     rest = [c for c in rows.columns if c not in keys]
-    # One copy per key; min over the struct makes the pick repeatable across reruns.
     return (rows.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("r"))
             .select("time", *[F.col(f"r.{c}").alias(c) for c in WEATHER_MEASURES],
                     "latitude_deg", "longitude_deg",
@@ -136,7 +144,12 @@ def origin_coordinates(coordinates: DataFrame) -> DataFrame:
 
 
 def weather_by_key(hourly: DataFrame, digits: int = COORDINATE_DIGITS) -> DataFrame:
-    """Hourly weather keyed for the flight join, one row per key (smallest lat, then lon)."""
+    """Hourly weather keyed for the flight join, one row per key (smallest lat, then lon).
+
+    Accepts raw hourly rows with repeats: the lexicographic minimum over
+    (lat, lon, measures) picks the same values as de-duplicating per
+    (lat, lon, time) first, so one aggregation does both.
+    """
     keyed = hourly.select(
         F.year("time").alias("w_year"), F.month("time").alias("w_month"),
         F.dayofmonth("time").alias("w_day"), F.hour("time").alias("w_hour"),

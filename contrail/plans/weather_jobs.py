@@ -65,7 +65,7 @@ def flight_weather_table(spark: SparkSession, root: str, with_row_id: bool = Fal
     coords = wx.build_coordinates(flights.drop("_row_id") if with_row_id else flights,
                                   read_table(spark, root, "coordinates"),
                                   read_table(spark, root, "airports"))
-    hourly = wx.flatten_hourly(read_table(spark, root, "weather_payloads"))
+    hourly = wx.hourly_rows(read_table(spark, root, "weather_payloads"))
     return wx.join_flight_weather(flights, coords, hourly)
 
 
