@@ -1,60 +1,90 @@
 """Streaming ingest of weekly snapshots into a table with one current row per id.
 
 Snapshot files are read as a file stream in arrival order with a declared
-schema. Every micro-batch is upserted by id: the batch is reduced to the
-latest row per id, merged with the table's current version and written as a
-new version folder ``version=<batch id>``. The stream's checkpoint records
-which files each batch read, so a stop and restart resumes where it left
-off; a batch replayed after a crash rewrites the same version from the same
-inputs; and because the newest ``run_date`` always wins, reading a snapshot
-twice or late changes nothing.
+schema. Every micro-batch is upserted by id into a table laid out in hash
+buckets of the id: only the buckets the batch touches are rewritten, each
+into a new folder ``bucket=<b>/version=<batch id>`` holding the merge of the
+bucket's previous version and the batch (per id, the row with the latest
+``run_date`` wins). The current table is the latest version of every bucket.
+
+The stream's checkpoint records which files each batch read, so a stop and
+restart resumes where it left off; a batch replayed after a crash rewrites
+the same folders from the same inputs; and because the newest ``run_date``
+always wins, reading a snapshot twice or late changes nothing.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contrail.operators.forum import latest_snapshot
 
-VERSION = "version"
+BUCKET, VERSION = "bucket", "version"
+BUCKETS = 64
+
+
+def bucket_of(key: F.Column, buckets: int = BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def _versions(spark: SparkSession, target: str) -> list[int]:
+def _latest_versions(spark: SparkSession, target: str, before: int | None = None) -> dict[int, int]:
+    """Latest version folder of every bucket (only versions older than ``before`` if given)."""
     try:
-        rows = spark.read.parquet(target).select(VERSION).distinct().collect()
-    except Exception:
-        return []
-    return sorted(int(r[0]) for r in rows)
+        listing = spark.read.parquet(target).select(BUCKET, VERSION)
+    except AnalysisException:
+        return {}
+    if before is not None:
+        listing = listing.filter(F.col(VERSION) < before)
+    return {int(r[0]): int(r[1]) for r in listing.groupBy(BUCKET).agg(F.max(VERSION)).collect()}
+
+
+def _paths(target: str, versions: dict[int, int]) -> list[str]:
+    return [f"{target}/{BUCKET}={b}/{VERSION}={v}" for b, v in sorted(versions.items())]
 
 
-def current_table(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    """The latest complete version of the target table (optionally older than ``before``)."""
-    versions = [v for v in _versions(spark, target) if before is None or v < before]
+def current_table(spark: SparkSession, target: str, schema: StructType) -> DataFrame | None:
+    """The current table: the latest version of every bucket."""
+    versions = _latest_versions(spark, target)
     if not versions:
         return None
-    return spark.read.parquet(f"{target}/{VERSION}={versions[-1]}")
+    return spark.read.schema(schema).parquet(*_paths(target, versions))
 
 
 def upsert_latest(batch: DataFrame, batch_id: int, target: str, key: str = "id",
-                  order: str = "run_date") -> None:
-    """Merge one micro-batch into ``target``: per id the row with the latest ``order`` wins."""
+                  order: str = "run_date", buckets: int = BUCKETS) -> None:
+    """Merge one micro-batch into ``target``, rewriting only the buckets it touches."""
     spark = batch.sparkSession
-    columns = batch.columns
-    previous = current_table(spark, target, before=batch_id)
-    merged = batch if previous is None else previous.select(*columns).unionByName(batch)
-    latest_snapshot(merged, key, order).write.mode("overwrite").parquet(
-        f"{target}/{VERSION}={batch_id}")
+    schema = batch.schema
+    batch = batch.persist()
+    touched = {int(r[0]) for r in batch.select(bucket_of(F.col(key), buckets)).distinct().collect()}
+    previous = {b: v for b, v in _latest_versions(spark, target, before=batch_id).items()
+                if b in touched}
+    merged = batch
+    if previous:
+        merged = spark.read.schema(schema).parquet(*_paths(target, previous)).unionByName(batch)
+    out = (latest_snapshot(merged, key, order)
+           .withColumns({BUCKET: bucket_of(F.col(key), buckets), VERSION: F.lit(batch_id)}))
+    # Dynamic overwrite replaces only this batch's (bucket, version) folders,
+    # so a replayed batch rewrites exactly what it wrote before.
+    (out.repartition(BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET, VERSION).parquet(target))
+    batch.unpersist()
 
 
 def ingest_snapshots(spark: SparkSession, landing: str, target: str, checkpoint: str,
                      schema: StructType, key: str = "id", order: str = "run_date",
-                     files_per_batch: int | None = None) -> DataFrame:
+                     files_per_batch: int | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Read every snapshot file that has landed and upsert it into ``target``.
 
     Runs the stream until the files present at start are consumed
     (``availableNow``); call again after more files land, or after a stop.
-    Returns the current table.
+    ``buckets`` sets how finely the table is split (keep it fixed for a
+    table's life; size it so a bucket is a few hundred MB). Returns the
+    current table.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -62,9 +92,10 @@ def ingest_snapshots(spark: SparkSession, landing: str, target: str, checkpoint:
     # Every snapshot lands as its own folder of parquet files under ``landing``.
     stream = reader.parquet(f"{landing.rstrip('/')}/*/")
     query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: upsert_latest(df, batch_id, target, key, order))
+             .foreachBatch(lambda df, batch_id: upsert_latest(df, batch_id, target, key, order,
+                                                              buckets))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return current_table(spark, target)
+    return current_table(spark, target, schema)
