@@ -206,6 +206,24 @@ def carrier_disruption_scorecard(flights: DataFrame, carriers: DataFrame) -> Dat
             .orderBy(F.desc("flights"), F.asc("UniqueCarrier")))
 
 
+def route_disruption_ranking(flights: DataFrame) -> DataFrame:
+    """Flights, delays, cancellations and diversions per (Origin, Dest) route, busiest first.
+
+    Routes with a NULL end are left out. One aggregation pass; the shares are
+    per route.
+    """
+    cancelled = is_cancelled()
+    counts = (flights.filter(F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
+              .groupBy("Origin", "Dest").agg(
+                  F.count(F.lit(1)).alias("flights"),
+                  F.count_if(is_delayed()).alias("delayed"),
+                  F.count_if(cancelled).alias("cancelled"),
+                  F.count_if(is_diverted()).alias("diverted")))
+    return (counts.withColumns({"delayed_share": F.col("delayed") / F.col("flights"),
+                                "cancelled_share": F.col("cancelled") / F.col("flights")})
+            .orderBy(F.desc("flights"), "Origin", "Dest"))
+
+
 def active_carriers(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     """Lookup rows whose code occurs in the flights (exact, case-sensitive)."""
     seen = flights.select(F.col("UniqueCarrier").alias("Code")).distinct()

@@ -205,3 +205,29 @@ def match_rate(flight_weather: DataFrame) -> DataFrame:
                  F.count(F.col("wlatitude_deg")).alias("matched"))
             .withColumn("match_share", F.col("matched") / F.col("flights"))
             .orderBy("Year", "Month"))
+
+
+# Weather at departure, checked in this order; wind in km/h.
+WINDY_KMH = 40.0
+
+
+def weather_condition() -> F.Column:
+    """'snow', 'precipitation', 'wind' or 'calm' for a matched flight's departure hour."""
+    return (F.when(F.col("snowfall") > 0, "snow")
+            .when(F.col("precipitation") > 0, "precipitation")
+            .when(F.col("wind_speed_10m") >= WINDY_KMH, "wind")
+            .otherwise("calm"))
+
+
+def disruption_by_condition(flight_weather: DataFrame) -> DataFrame:
+    """Cancellations and weather delays per weather condition, over weather-matched flights."""
+    cancelled = F.coalesce(F.col("Cancelled") == 1, F.lit(False))
+    counts = (flight_weather.filter(F.col("wlatitude_deg").isNotNull())
+              .groupBy(weather_condition().alias("condition"))
+              .agg(F.count(F.lit(1)).alias("flights"),
+                   F.count_if(cancelled).alias("cancelled"),
+                   F.count_if(cancelled & (F.col("CancellationCode") == "B")).alias("weather_cancelled"),
+                   F.count_if(F.coalesce(F.col("WeatherDelay") > 15, F.lit(False))).alias("weather_delayed")))
+    return (counts.withColumns({"cancelled_share": F.col("cancelled") / F.col("flights"),
+                                "weather_delayed_share": F.col("weather_delayed") / F.col("flights")})
+            .orderBy("condition"))

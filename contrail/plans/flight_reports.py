@@ -117,3 +117,7 @@ def pending_flight_years(spark: SparkSession, root: str, last_year: int = 2023)
 
 def missing_origins(spark: SparkSession, root: str) -> DataFrame:
     return fl.missing_origins(fl.canonical_flights(spark, root), read_table(spark, root, "coordinates"))
+
+
+def route_disruption_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return fl.route_disruption_ranking(fl.canonical_flights(spark, root))

@@ -186,3 +186,13 @@ FROM (SELECT CAST(coalesce(max(year(Date)) + 1, 1987) AS INTEGER) AS next_year F
 MISSING_ORIGINS_SQL = _WITH + """
 SELECT DISTINCT Origin FROM flights
 WHERE Origin IS NOT NULL AND Origin NOT IN (SELECT Origin FROM coordinates WHERE Origin IS NOT NULL)"""
+
+ROUTE_DISRUPTION_RANKING_SQL = _WITH + f"""
+SELECT Origin, Dest, flights, delayed, cancelled, diverted,
+       delayed / flights AS delayed_share, cancelled / flights AS cancelled_share
+FROM (SELECT Origin, Dest, CAST(count(*) AS BIGINT) AS flights,
+             CAST(count(*) FILTER (WHERE {_DELAYED}) AS BIGINT) AS delayed,
+             CAST(count(*) FILTER (WHERE Cancelled = 1) AS BIGINT) AS cancelled,
+             CAST(count(*) FILTER (WHERE Diverted = 1) AS BIGINT) AS diverted
+      FROM flights WHERE Origin IS NOT NULL AND Dest IS NOT NULL GROUP BY Origin, Dest)
+ORDER BY flights DESC, Origin, Dest"""

@@ -82,3 +82,7 @@ def build_flight_weather(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_match_rate(spark: SparkSession, root: str) -> DataFrame:
     return wx.match_rate(flight_weather_table(spark, root))
+
+
+def weather_disruption_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    return wx.disruption_by_condition(flight_weather_table(spark, root))

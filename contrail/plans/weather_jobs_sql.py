@@ -132,3 +132,16 @@ SELECT Year, Month, CAST(count(*) AS BIGINT) AS flights,
        count(wlatitude_deg) / count(*) AS match_share
 FROM fw WHERE Year IS NOT NULL AND Month IS NOT NULL
 GROUP BY Year, Month ORDER BY Year, Month"""
+
+WEATHER_DISRUPTION_BY_CONDITION_SQL = _FLIGHT_WEATHER + """
+SELECT condition, flights, cancelled, weather_cancelled, weather_delayed,
+       cancelled / flights AS cancelled_share, weather_delayed / flights AS weather_delayed_share
+FROM (SELECT CASE WHEN snowfall > 0 THEN 'snow' WHEN precipitation > 0 THEN 'precipitation'
+                  WHEN wind_speed_10m >= 40.0 THEN 'wind' ELSE 'calm' END AS condition,
+             CAST(count(*) AS BIGINT) AS flights,
+             CAST(count(*) FILTER (WHERE Cancelled = 1) AS BIGINT) AS cancelled,
+             CAST(count(*) FILTER (WHERE Cancelled = 1 AND CancellationCode = 'B') AS BIGINT)
+               AS weather_cancelled,
+             CAST(count(*) FILTER (WHERE WeatherDelay > 15) AS BIGINT) AS weather_delayed
+      FROM fw WHERE wlatitude_deg IS NOT NULL GROUP BY 1)
+ORDER BY condition"""

@@ -58,6 +58,9 @@ CASES = {
     "carrier_indicators": (mj.carrier_indicators, mjs.CARRIER_INDICATORS_SQL),
     "class_weights": (mj.class_weights, mjs.CLASS_WEIGHTS_SQL),
     "catalog_tables": (tables.catalog_tables, catalog_sql.CATALOG_TABLES_SQL),
+    "route_disruption_ranking": (fr.route_disruption_ranking, frs.ROUTE_DISRUPTION_RANKING_SQL),
+    "weather_disruption_by_condition": (wj.weather_disruption_by_condition,
+                                        wjs.WEATHER_DISRUPTION_BY_CONDITION_SQL),
 }
 
 
