@@ -69,6 +69,26 @@ def build_coordinates(flights: DataFrame, coordinates: DataFrame, airports: Data
     return known.unionByName(resolved)
 
 
+def origin_lookup(coordinates: DataFrame, airports: DataFrame,
+                  overrides: dict[str, tuple[float, float]] = COORDINATE_OVERRIDES) -> DataFrame:
+    """One (latitude, longitude) per airport code, as the flight join sees ``build_coordinates``.
+
+    Known codes take their smallest known (latitude, longitude); other codes
+    resolve through the gazetteer and the overrides. It is built from the
+    dimension tables alone, so the join needs no extra pass over the flights
+    to find which origins are missing; its size is bounded by the airports.
+    """
+    spark = coordinates.sparkSession
+    known = origin_coordinates(coordinates)
+    codes = (airports.filter(F.col("iata_code").isNotNull() & (F.trim("iata_code") != ""))
+             .select(F.col("iata_code").alias("Origin"))
+             .unionByName(spark.createDataFrame([(k,) for k in overrides], "Origin string"))
+             .distinct().join(known.select("Origin"), "Origin", "left_anti"))
+    resolved = resolve_coordinates(codes, airports, overrides).select(
+        "Origin", F.col("latitude_deg").alias("latitude"), F.col("longitude_deg").alias("longitude"))
+    return known.unionByName(resolved)
+
+
 def month_grid(locations: DataFrame, first_month: str = "2022-01",
                last_month: str = "2023-12") -> DataFrame:
     """One row per distinct (lat, lon) and calendar month, with first and last day.
@@ -163,15 +183,16 @@ def weather_by_key(hourly: DataFrame, digits: int = COORDINATE_DIGITS) -> DataFr
     return keyed.groupBy(*keys).agg(F.min("w").alias("w"))
 
 
-def join_flight_weather(flights: DataFrame, coordinates: DataFrame, hourly: DataFrame,
+def join_flight_weather(flights: DataFrame, origins: DataFrame, hourly: DataFrame,
                         digits: int = COORDINATE_DIGITS) -> DataFrame:
     """Every flight with its origin coordinates and the weather at its departure hour.
 
+    ``origins`` holds one (latitude, longitude) per Origin (``origin_lookup``).
     Keeps one row per flight. Departures from hh:30 round up, so 23:30 gives
     hour 24, which matches no weather row. Four NULL delay causes become 0;
     ``SecurityDelay`` stays NULL.
     """
-    coords = small_side(origin_coordinates(coordinates))
+    coords = small_side(origins)
     f = (flights.join(coords, "Origin", "left")
          .withColumns({"Year": F.year("Date"), "Month": F.month("Date"),
                        "DayofMonth": F.dayofmonth("Date"),

@@ -62,11 +62,10 @@ def weather_hourly_load(spark: SparkSession, root: str) -> DataFrame:
 def flight_weather_table(spark: SparkSession, root: str, with_row_id: bool = False) -> DataFrame:
     """The 38-column flight-weather table as a lazy plan over the landed tables."""
     flights = fl.canonical_flights(spark, root, with_row_id=with_row_id)
-    coords = wx.build_coordinates(flights.drop("_row_id") if with_row_id else flights,
-                                  read_table(spark, root, "coordinates"),
-                                  read_table(spark, root, "airports"))
+    origins = wx.origin_lookup(read_table(spark, root, "coordinates"),
+                               read_table(spark, root, "airports"))
     hourly = wx.hourly_rows(read_table(spark, root, "weather_payloads"))
-    return wx.join_flight_weather(flights, coords, hourly)
+    return wx.join_flight_weather(flights, origins, hourly)
 
 
 def build_flight_weather_job(spark: SparkSession, input_root: str, output_path: str,
