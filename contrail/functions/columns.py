@@ -39,10 +39,10 @@ def safe_cast(c: Column, source: DataType, target: DataType) -> Column:
     """
     if isinstance(source, (DoubleType, FloatType)):
         c = null_if_nan(c)
+        return c if source == target else c.try_cast(target)
     if isinstance(source, StringType) and isinstance(target, IntegralType):
-        c = c.try_cast("double")
-        c = null_if_nan(c)
-    out = c.try_cast(target)
+        return null_if_nan(c.try_cast("double")).try_cast(target)
+    out = c if source == target else c.try_cast(target)
     if isinstance(target, (DoubleType, FloatType)):
         out = null_if_nan(out)
     return out
