@@ -136,7 +136,19 @@ def delayed_flights(flights: DataFrame) -> DataFrame:
 
 def weather_cancelled_flights(flights: DataFrame) -> DataFrame:
     """Flights cancelled with code exactly 'B' (weather)."""
-    return flights.filter(is_cancelled() & (F.col("CancellationCode") == "B"))
+    return disrupted_flights(flights, "weather")
+
+
+def disrupted_flights(flights: DataFrame, kind: str = "cancelled") -> DataFrame:
+    """Flights that are 'cancelled', 'coded' (cancelled with a code), 'weather' (code B)
+    or 'diverted'."""
+    conditions = {
+        "cancelled": is_cancelled(),
+        "coded": is_cancelled() & F.col("CancellationCode").isNotNull(),
+        "weather": is_cancelled() & (F.col("CancellationCode") == "B"),
+        "diverted": is_diverted(),
+    }
+    return flights.filter(conditions[kind])
 
 
 def carrier_delay_ranking(flights: DataFrame) -> DataFrame:

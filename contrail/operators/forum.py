@@ -58,6 +58,15 @@ def complete_rows(df: DataFrame) -> DataFrame:
     return df.na.drop(how="any")
 
 
+def incomplete_rows(df: DataFrame, subset=None) -> DataFrame:
+    """Audit: only the rows with a NULL in any (or any named) column."""
+    cols = list(subset or df.columns)
+    cond = F.lit(False)
+    for c in cols:
+        cond = cond | F.col(c).isNull()
+    return df.filter(cond)
+
+
 def coded_posts(posts: DataFrame, forums: dict[str, str] = FORUM_CARRIERS) -> DataFrame:
     """Latest state of each post from a mapped forum, complete, with its carrier code."""
     latest = complete_rows(blanks_to_null(latest_snapshot(posts)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import flights as fl
 from contrail.operators import weather as wx
@@ -55,6 +56,25 @@ def weather_hourly_load_job(spark: SparkSession, input_root: str, output_path: s
     return spark.read.parquet(output_path)
 
 
+def weather_json_to_parquet_job(spark: SparkSession, json_root: str, output_path: str) -> DataFrame:
+    """The same conversion for payloads landed as monthly JSON files ``.../YYYY/M.json``.
+
+    Each file holds one payload object or an array of them; the file path
+    supplies ``source_path``, hence year and month.
+    """
+    from contrail.schemas import INPUT_SCHEMAS
+    from contrail.sources.files import read_json_records
+    schema = INPUT_SCHEMAS["weather_payloads"]
+    payload_schema = type(schema)([f for f in schema.fields if f.name != "source_path"])
+    raw = read_json_records(spark, json_root, payload_schema)
+    raw = raw.withColumn("source_path", F.col("_metadata.file_path"))
+    hourly = wx.flatten_hourly(raw)
+    (hourly.repartition("year", "month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year", "month").parquet(output_path))
+    return spark.read.parquet(output_path)
+
+
 def weather_hourly_load(spark: SparkSession, root: str) -> DataFrame:
     return weather_hourly_load_job(spark, root, scratch_path(spark, "weather_hourly"))
 

@@ -22,6 +22,19 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None, mode: str
     writer.parquet(path)
 
 
+def read_parquet(spark: SparkSession, paths, recursive: bool = False,
+                 glob: str | None = None, schema: StructType | str | None = None) -> DataFrame:
+    """Read many parquet files or folders as one table, optionally walking sub-folders."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.parquet(*([paths] if isinstance(paths, str) else paths))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by=(),
               header: bool = True) -> None:
     """Write CSV with a header; quoted multi-line text survives a read back with ``read_csv``."""
