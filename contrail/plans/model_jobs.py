@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import modeling as ml
 from contrail.plans.weather_jobs import flight_weather_table
-from contrail.session import cut_lineage, scratch_path
+from contrail.session import cut_lineage, cut_lineage_spread, scratch_path
 from contrail.sources.files import write_csv
 
 
@@ -20,7 +20,7 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
     Iterative fits re-read their input many times; cutting the lineage here
     keeps them from re-running the flight-weather join and survives executor loss.
     """
-    return cut_lineage(ml.training_set(flight_weather_table(spark, root, with_row_id=True)))
+    return cut_lineage_spread(ml.training_set(flight_weather_table(spark, root, with_row_id=True)))
 
 
 def disruption_training_set(spark: SparkSession, root: str) -> DataFrame:

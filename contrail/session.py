@@ -64,6 +64,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def cut_lineage_spread(df: DataFrame) -> DataFrame:
+    """``cut_lineage``, then spread over at least one partition per core.
+
+    Iterative fits run one task per partition on every pass; a small input
+    that ends up in a few partitions would leave cores idle. Large inputs
+    already have more partitions than cores and are left as they are.
+    """
+    out = cut_lineage(df)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if out.rdd.getNumPartitions() < cores:
+        out = cut_lineage(out.repartition(cores))
+    return out
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast for ``df`` only when it holds at most ``max_rows`` rows.
 
