@@ -42,6 +42,17 @@ def pending_weather_months(spark: SparkSession, root: str) -> DataFrame:
                              read_table(spark, root, "weather_payloads"))
 
 
+def _write_months(hourly: DataFrame, output_path: str) -> None:
+    """Write hourly rows partitioned by year and month, replacing only those months.
+
+    A range shuffle on (year, month, latitude) gives each task a contiguous
+    slice, so files per month stay few and a busy month spreads over tasks.
+    """
+    (hourly.repartitionByRange("year", "month", "latitude_deg").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year", "month").parquet(output_path))
+
+
 def weather_hourly_load_job(spark: SparkSession, input_root: str, output_path: str) -> DataFrame:
     """Convert landed monthly payloads into hourly parquet partitioned by year and month.
 
@@ -50,9 +61,7 @@ def weather_hourly_load_job(spark: SparkSession, input_root: str, output_path: s
     after a stop leaves the same table.
     """
     hourly = wx.flatten_hourly(read_table(spark, input_root, "weather_payloads"))
-    (hourly.repartition("year", "month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(output_path))
+    _write_months(hourly, output_path)
     return spark.read.parquet(output_path)
 
 
@@ -69,9 +78,7 @@ def weather_json_to_parquet_job(spark: SparkSession, json_root: str, output_path
     raw = read_json_records(spark, json_root, payload_schema)
     raw = raw.withColumn("source_path", F.col("_metadata.file_path"))
     hourly = wx.flatten_hourly(raw)
-    (hourly.repartition("year", "month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(output_path))
+    _write_months(hourly, output_path)
     return spark.read.parquet(output_path)
 
 
@@ -89,8 +96,12 @@ def flight_weather_table(spark: SparkSession, root: str, with_row_id: bool = Fal
 
 
 def build_flight_weather_job(spark: SparkSession, input_root: str, output_path: str,
-                             files: int = 10) -> DataFrame:
-    """Join flights to origin weather and write the 38-column table in ``files`` files."""
+                             files: int | None = 10) -> DataFrame:
+    """Join flights to origin weather and write the 38-column table in ``files`` files.
+
+    Ten files is the table's customary layout; pass ``files=None`` to let
+    every task write its own file when the table is too large for ten writers.
+    """
     write_parquet(flight_weather_table(spark, input_root), output_path, files=files)
     return spark.read.parquet(output_path)
 

@@ -68,8 +68,9 @@ def upsert_latest(batch: DataFrame, batch_id: int, target: str, key: str = "id",
     out = (latest_snapshot(merged, key, order)
            .withColumns({BUCKET: bucket_of(F.col(key), buckets), VERSION: F.lit(batch_id)}))
     # Dynamic overwrite replaces only this batch's (bucket, version) folders,
-    # so a replayed batch rewrites exactly what it wrote before.
-    (out.repartition(BUCKET).write.mode("overwrite")
+    # so a replayed batch rewrites exactly what it wrote before. The range
+    # shuffle on (bucket, id) keeps few files per bucket without one task per bucket.
+    (out.repartitionByRange(BUCKET, key).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET, VERSION).parquet(target))
     batch.unpersist()
