@@ -202,7 +202,17 @@ def join_flight_weather(flights: DataFrame, origins: DataFrame, hourly: DataFram
     cond = ((f["Year"] == w["w_year"]) & (f["Month"] == w["w_month"])
             & (f["DayofMonth"] == w["w_day"]) & (f["CRSDepHour"] == w["w_hour"])
             & (f["_rlat"] == w["w_rlat"]) & (f["_rlon"] == w["w_rlon"]))
-    joined = f.join(w, cond, "left")
+    # Flights that cannot match (a NULL key, or hour 24) skip the shuffle join:
+    # NULL keys would all hash to one reduce task, and origins without
+    # coordinates can be a large share of the flights.
+    keys = ["Year", "Month", "DayofMonth", "CRSDepHour", "_rlat", "_rlon"]
+    matchable = F.lit(True)
+    for k in keys:
+        matchable = matchable & F.col(k).isNotNull()
+    matchable = matchable & (F.col("CRSDepHour") < 24)
+    no_weather = F.lit(None).cast(w.schema["w"].dataType).alias("w")
+    joined = (f.filter(matchable).join(w, cond, "left").drop(*w.columns[:-1])
+              .unionByName(f.filter(~matchable).select("*", no_weather)))
     fills = {c: F.coalesce(F.col(c), F.lit(0.0))
              for c in ("CarrierDelay", "WeatherDelay", "NASDelay", "LateAircraftDelay")}
     joined = joined.withColumns(fills)
