@@ -1,4 +1,4 @@
-"""Reference SQL for the flight reports, written for DuckDB over the landed tables.
+"""Checking SQL for the flight reports, written for DuckDB over the landed tables.
 
 Each constant states what one report returns, independently of the Spark
 plan; the tests run both and compare. Tables are views named after the

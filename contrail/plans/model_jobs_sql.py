@@ -1,4 +1,4 @@
-"""Reference SQL for the deterministic modelling tables, written for DuckDB."""
+"""Checking SQL for the deterministic modelling tables, written for DuckDB."""
 
 from __future__ import annotations
 

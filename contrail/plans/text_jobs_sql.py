@@ -1,4 +1,4 @@
-"""Reference SQL for the forum, review and token jobs, written for DuckDB."""
+"""Checking SQL for the forum, review and token jobs, written for DuckDB."""
 
 from __future__ import annotations
 

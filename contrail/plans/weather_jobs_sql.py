@@ -1,4 +1,4 @@
-"""Reference SQL for the coordinate and weather jobs, written for DuckDB.
+"""Checking SQL for the coordinate and weather jobs, written for DuckDB.
 
 Coordinates are rounded half-up on their shortest decimal text, as in the
 Spark plan, so values exactly halfway in the fifth decimal round away from zero.

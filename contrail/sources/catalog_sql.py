@@ -1,4 +1,4 @@
-"""Reference SQL for the catalog report, written for DuckDB."""
+"""Checking SQL for the catalog report, written for DuckDB."""
 
 from __future__ import annotations
 

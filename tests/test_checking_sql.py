@@ -1,4 +1,4 @@
-"""Every query that SQL can state is compared with its reference SQL, over the
+"""Every query that SQL can state is compared with its checking SQL, over the
 smallest landed tables and over the copy with nulls, repeated rows and keys."""
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_checking_sql(spark, data_root, folder, name):
     root = os.path.join(data_root, folder)
     query, sql = CASES[name]
     assert_same(query(spark, root), duck(root), sql)
