@@ -236,6 +236,25 @@ def route_disruption_ranking(flights: DataFrame) -> DataFrame:
             .orderBy(F.desc("flights"), "Origin", "Dest"))
 
 
+def carrier_route_trend(flights: DataFrame) -> DataFrame:
+    """Per (carrier, route, year): flights with delayed and cancelled shares.
+
+    Shows whether a carrier's delays sit on a few routes or spread evenly.
+    Rows with a NULL carrier, route end or date are left out.
+    """
+    cancelled = is_cancelled()
+    keep = (F.col("UniqueCarrier").isNotNull() & F.col("Origin").isNotNull()
+            & F.col("Dest").isNotNull() & F.col("Date").isNotNull())
+    counts = (flights.filter(keep)
+              .groupBy("UniqueCarrier", "Origin", "Dest", F.year("Date").alias("Year"))
+              .agg(F.count(F.lit(1)).alias("flights"),
+                   F.count_if(is_delayed()).alias("delayed"),
+                   F.count_if(cancelled).alias("cancelled")))
+    return (counts.withColumns({"delayed_share": F.col("delayed") / F.col("flights"),
+                                "cancelled_share": F.col("cancelled") / F.col("flights")})
+            .orderBy("UniqueCarrier", "Origin", "Dest", "Year"))
+
+
 def active_carriers(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     """Lookup rows whose code occurs in the flights (exact, case-sensitive)."""
     seen = flights.select(F.col("UniqueCarrier").alias("Code")).distinct()

@@ -51,3 +51,24 @@ def review_documents(reviews: DataFrame, slugs: dict[str, str] = REVIEW_CARRIERS
             .select(review_id(*REVIEW_KEY).alias("id"),
                     F.date_format("_ts", "yyyy-MM-dd HH:mm:ss").alias("date"),
                     F.concat_ws(" ", "title", "review").alias("content"), "Code"))
+
+
+def rating_by_carrier(reviews: DataFrame, slugs: dict[str, str] = REVIEW_CARRIERS) -> DataFrame:
+    """Per review-site airline and publication year: reviews, mean and exact median
+    rating, and the shares of verified and recommending reviews.
+
+    Repeated scrapes count once (as in ``dedup_reviews``); reviews without a
+    readable date are left out.
+    """
+    df = dedup_reviews(reviews).withColumn("_ts", parse_review_date(F.col("publishedDate")))
+    df = df.filter(F.col("_ts").isNotNull())
+    recommends = F.coalesce(F.col("recommend") == "yes", F.lit(False))
+    return (df.groupBy("airline", lookup(slugs, F.col("airline")).alias("Code"),
+                       F.year("_ts").alias("year"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.avg("rating").alias("mean_rating"),
+                 F.median("rating").alias("median_rating"),
+                 (F.count_if(F.coalesce(F.col("verified"), F.lit(False))) / F.count(F.lit(1)))
+                 .alias("verified_share"),
+                 (F.count_if(recommends) / F.count(F.lit(1))).alias("recommend_share"))
+            .orderBy("airline", "year"))

@@ -121,3 +121,7 @@ def missing_origins(spark: SparkSession, root: str) -> DataFrame:
 
 def route_disruption_ranking(spark: SparkSession, root: str) -> DataFrame:
     return fl.route_disruption_ranking(fl.canonical_flights(spark, root))
+
+
+def carrier_route_trend(spark: SparkSession, root: str) -> DataFrame:
+    return fl.carrier_route_trend(fl.canonical_flights(spark, root))

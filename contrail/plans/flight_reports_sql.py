@@ -196,3 +196,16 @@ FROM (SELECT Origin, Dest, CAST(count(*) AS BIGINT) AS flights,
              CAST(count(*) FILTER (WHERE Diverted = 1) AS BIGINT) AS diverted
       FROM flights WHERE Origin IS NOT NULL AND Dest IS NOT NULL GROUP BY Origin, Dest)
 ORDER BY flights DESC, Origin, Dest"""
+
+CARRIER_ROUTE_TREND_SQL = _WITH + f"""
+SELECT UniqueCarrier, Origin, Dest, Year, flights, delayed, cancelled,
+       delayed / flights AS delayed_share, cancelled / flights AS cancelled_share
+FROM (SELECT UniqueCarrier, Origin, Dest, CAST(year(Date) AS INTEGER) AS Year,
+             CAST(count(*) AS BIGINT) AS flights,
+             CAST(count(*) FILTER (WHERE {_DELAYED}) AS BIGINT) AS delayed,
+             CAST(count(*) FILTER (WHERE Cancelled = 1) AS BIGINT) AS cancelled
+      FROM flights
+      WHERE UniqueCarrier IS NOT NULL AND Origin IS NOT NULL AND Dest IS NOT NULL
+        AND Date IS NOT NULL
+      GROUP BY 1, 2, 3, 4)
+ORDER BY UniqueCarrier, Origin, Dest, Year"""

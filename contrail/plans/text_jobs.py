@@ -74,3 +74,7 @@ def tfidf_vocabulary(spark: SparkSession, root: str, max_features: int = 50) ->
 def tfidf_weights(spark: SparkSession, root: str, max_features: int = 50) -> DataFrame:
     docs = stemmed_documents(spark, root).persist()
     return text.tfidf_weights(docs, text.tfidf_vocabulary(docs, max_features))
+
+
+def review_rating_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.rating_by_carrier(read_table(spark, root, "reviews"))

@@ -123,3 +123,25 @@ SELECT kind, id,
        list_filter(regexp_split_to_array(t, '[{_WS}]+'),
                    lambda x: x <> '' AND NOT list_contains([{_STOPS}], x)) AS tokens
 FROM cleaned_text"""
+
+REVIEW_RATING_BY_CARRIER_SQL = """
+WITH dedup AS (
+  SELECT * FROM reviews
+  QUALIFY row_number() OVER (PARTITION BY airline, username, title, publishedDate
+                             ORDER BY review, rating NULLS FIRST, verified NULLS FIRST,
+                                      recommend NULLS FIRST) = 1),
+dated AS (
+  SELECT *, try_strptime(regexp_replace(publishedDate, '(\\d)(st|nd|rd|th)', '\\1', 'g'),
+                         '%d %B %Y') AS ts
+  FROM dedup),
+slugs AS (SELECT * FROM (VALUES ('southwest-airlines', 'WN'), ('american-airlines', 'AA'),
+  ('delta-air-lines', 'DL'), ('hawaiian-airlines', 'HA'), ('frontier-airlines', 'F9'))
+  t(airline, Code))
+SELECT d.airline, s.Code, CAST(year(d.ts) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS reviews,
+       avg(d.rating) AS mean_rating, median(CAST(d.rating AS DOUBLE)) AS median_rating,
+       count(*) FILTER (WHERE coalesce(d.verified, false)) / count(*) AS verified_share,
+       count(*) FILTER (WHERE d.recommend = 'yes') / count(*) AS recommend_share
+FROM dated d LEFT JOIN slugs s USING (airline)
+WHERE d.ts IS NOT NULL
+GROUP BY d.airline, s.Code, year(d.ts)
+ORDER BY d.airline, year"""

@@ -61,6 +61,8 @@ CASES = {
     "route_disruption_ranking": (fr.route_disruption_ranking, frs.ROUTE_DISRUPTION_RANKING_SQL),
     "weather_disruption_by_condition": (wj.weather_disruption_by_condition,
                                         wjs.WEATHER_DISRUPTION_BY_CONDITION_SQL),
+    "carrier_route_trend": (fr.carrier_route_trend, frs.CARRIER_ROUTE_TREND_SQL),
+    "review_rating_by_carrier": (tj.review_rating_by_carrier, tjs.REVIEW_RATING_BY_CARRIER_SQL),
 }
 
 
