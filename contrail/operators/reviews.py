@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.operators.flights import is_cancelled, is_delayed
 from contrail.operators.forum import DELETED, lookup
 
 # Review-site airline slug -> carrier code.
@@ -72,3 +73,38 @@ def rating_by_carrier(reviews: DataFrame, slugs: dict[str, str] = REVIEW_CARRIER
                  .alias("verified_share"),
                  (F.count_if(recommends) / F.count(F.lit(1))).alias("recommend_share"))
             .orderBy("airline", "year"))
+
+
+def coded_ratings_by_year(reviews: DataFrame, slugs: dict[str, str] = REVIEW_CARRIERS) -> DataFrame:
+    """Per carrier code and publication year: reviews, mean rating and recommend share.
+
+    Repeated scrapes count once; reviews of airlines without a carrier code or
+    without a readable date are left out, since they cannot be set beside flights.
+    """
+    df = dedup_reviews(reviews).withColumns({
+        "Code": lookup(slugs, F.col("airline")),
+        "_ts": parse_review_date(F.col("publishedDate"))})
+    df = df.filter(F.col("Code").isNotNull() & F.col("_ts").isNotNull())
+    recommends = F.coalesce(F.col("recommend") == "yes", F.lit(False))
+    return (df.groupBy("Code", F.year("_ts").alias("Year"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.avg("rating").alias("mean_rating"),
+                 (F.count_if(recommends) / F.count(F.lit(1))).alias("recommend_share")))
+
+
+def rating_vs_operations(ratings: DataFrame, flights: DataFrame) -> DataFrame:
+    """Review ratings beside the delayed and cancelled shares of the same carrier and year.
+
+    ``ratings`` comes from ``coded_ratings_by_year``. Flights are aggregated per
+    (carrier, year) before the join, so only two small aggregates meet; a
+    carrier-year seen on one side only keeps its row with NULLs for the other.
+    """
+    ops = (flights.filter(F.col("UniqueCarrier").isNotNull() & F.col("Date").isNotNull())
+           .groupBy(F.col("UniqueCarrier").alias("Code"), F.year("Date").alias("Year"))
+           .agg(F.count(F.lit(1)).alias("flights"),
+                (F.count_if(is_delayed()) / F.count(F.lit(1))).alias("delayed_share"),
+                (F.count_if(is_cancelled()) / F.count(F.lit(1))).alias("cancelled_share")))
+    return (ratings.join(ops, ["Code", "Year"], "full")
+            .select("Code", "Year", "reviews", "mean_rating", "recommend_share",
+                    "flights", "delayed_share", "cancelled_share")
+            .orderBy("Code", "Year"))

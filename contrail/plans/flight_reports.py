@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import flights as fl
+from contrail.operators import reviews
 from contrail.session import scratch_path
 from contrail.sources.files import write_parquet
 from contrail.sources.tables import read_table
@@ -125,3 +126,9 @@ def route_disruption_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def carrier_route_trend(spark: SparkSession, root: str) -> DataFrame:
     return fl.carrier_route_trend(fl.canonical_flights(spark, root))
+
+
+def carrier_rating_vs_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier and year: review ratings beside delayed and cancelled shares."""
+    ratings = reviews.coded_ratings_by_year(read_table(spark, root, "reviews"))
+    return reviews.rating_vs_operations(ratings, fl.canonical_flights(spark, root))

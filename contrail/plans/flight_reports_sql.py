@@ -209,3 +209,33 @@ FROM (SELECT UniqueCarrier, Origin, Dest, CAST(year(Date) AS INTEGER) AS Year,
         AND Date IS NOT NULL
       GROUP BY 1, 2, 3, 4)
 ORDER BY UniqueCarrier, Origin, Dest, Year"""
+
+CARRIER_RATING_VS_DELAYS_SQL = _WITH + f""",
+dedup AS (
+  SELECT * FROM reviews
+  QUALIFY row_number() OVER (PARTITION BY airline, username, title, publishedDate
+                             ORDER BY review, rating NULLS FIRST, verified NULLS FIRST,
+                                      recommend NULLS FIRST) = 1),
+slugs AS (SELECT * FROM (VALUES ('southwest-airlines', 'WN'), ('american-airlines', 'AA'),
+  ('delta-air-lines', 'DL'), ('hawaiian-airlines', 'HA'), ('frontier-airlines', 'F9'))
+  t(airline, Code)),
+ratings AS (
+  SELECT s.Code, CAST(year(ts) AS INTEGER) AS Year, CAST(count(*) AS BIGINT) AS reviews,
+         avg(rating) AS mean_rating,
+         count(*) FILTER (WHERE recommend = 'yes') / count(*) AS recommend_share
+  FROM (SELECT *, try_strptime(regexp_replace(publishedDate, '(\\d)(st|nd|rd|th)', '\\1', 'g'),
+                               '%d %B %Y') AS ts FROM dedup) d
+  JOIN slugs s USING (airline)
+  WHERE ts IS NOT NULL
+  GROUP BY 1, 2),
+ops AS (
+  SELECT UniqueCarrier AS Code, CAST(year(Date) AS INTEGER) AS Year,
+         CAST(count(*) AS BIGINT) AS flights,
+         count(*) FILTER (WHERE {_DELAYED}) / count(*) AS delayed_share,
+         count(*) FILTER (WHERE Cancelled = 1) / count(*) AS cancelled_share
+  FROM flights
+  WHERE UniqueCarrier IS NOT NULL AND Date IS NOT NULL
+  GROUP BY 1, 2)
+SELECT Code, Year, reviews, mean_rating, recommend_share, flights, delayed_share, cancelled_share
+FROM ratings FULL JOIN ops USING (Code, Year)
+ORDER BY Code, Year"""

@@ -63,6 +63,7 @@ CASES = {
                                         wjs.WEATHER_DISRUPTION_BY_CONDITION_SQL),
     "carrier_route_trend": (fr.carrier_route_trend, frs.CARRIER_ROUTE_TREND_SQL),
     "review_rating_by_carrier": (tj.review_rating_by_carrier, tjs.REVIEW_RATING_BY_CARRIER_SQL),
+    "carrier_rating_vs_delays": (fr.carrier_rating_vs_delays, frs.CARRIER_RATING_VS_DELAYS_SQL),
 }
 
 

@@ -133,3 +133,31 @@ def test_topic_model_laws(spark):
     assigned = {r.id: r.topic_id for r in topics.dominant_topic(lda, vectors).collect()}
     assert assigned["e"] == 0
     assert set(assigned.values()) <= set(range(5))
+
+
+def test_topic_trend_by_month_matches_brute_force(spark):
+    # Made-up scored documents; one has no date, one key repeats across months.
+    rows = [
+        ("WN", 0, "fees bags", "2023-01-05 10:00:00", 0.5),
+        ("WN", 0, "fees bags", "2023-01-20 08:00:00", -0.25),
+        ("WN", 0, "fees bags", "2023-02-01 00:00:00", 0.0),
+        ("WN", 1, "crew seat", "2023-01-03 12:00:00", 0.9),
+        ("WN", 1, "crew seat", None, -0.4),
+        ("DL", 0, "delay gate", "2022-12-31 23:59:59", None),
+        ("DL", 0, "delay gate", "2022-12-01 00:00:00", 0.3),
+    ]
+    scored = spark.createDataFrame(
+        rows, "Code string, topic_id int, topic string, date string, sentiment double")
+    got = {(r.Code, r.topic_id, r.topic, r.month): (r.documents, r.mean_sentiment)
+           for r in topics.trend_by_month(scored).collect()}
+    groups: dict[tuple, list] = {}
+    for code, tid, title, date, s in rows:
+        groups.setdefault((code, tid, title, date[:7] if date else None), []).append(s)
+    want = {}
+    for key, scores in groups.items():
+        known = [s for s in scores if s is not None]
+        want[key] = (len(scores), sum(known) / len(known) if known else None)
+    assert got.keys() == want.keys()
+    for key, (n, mean) in want.items():
+        assert got[key][0] == n
+        assert (got[key][1] is None and mean is None) or math.isclose(got[key][1], mean)
