@@ -334,3 +334,31 @@ def missing_origins(flights: DataFrame, coordinates: DataFrame) -> DataFrame:
     origins = flights.filter(F.col("Origin").isNotNull()).select("Origin").distinct()
     return origins.join(coordinates.select("Origin"), "Origin", "left_anti")
 
+
+
+def delay_minutes_by_cause(flights: DataFrame) -> DataFrame:
+    """Per (carrier, year, cause): delay minutes, flights with that cause, mean minutes.
+
+    Weighs causes by minutes rather than by delayed-flight counts. A NULL
+    minute value counts as 0; ``mean_minutes`` averages over flights whose
+    cause is above 0 (NULL when none is). Rows with a NULL carrier or date are
+    left out. One aggregation pass over the flights; the five causes are
+    unpivoted after it, on the small aggregate.
+    """
+    keep = F.col("UniqueCarrier").isNotNull() & F.col("Date").isNotNull()
+    aggs = []
+    for c in DELAY_CAUSES:
+        aggs += [F.coalesce(F.sum(F.coalesce(F.col(c), F.lit(0.0))), F.lit(0.0)).alias(f"{c}_minutes"),
+                 F.count_if(F.coalesce(F.col(c) > 0, F.lit(False))).alias(f"{c}_flights")]
+    wide = (flights.filter(keep)
+            .groupBy("UniqueCarrier", F.year("Date").alias("Year"))
+            .agg(F.count(F.lit(1)).alias("flights"), *aggs))
+    long = wide.select("UniqueCarrier", "Year", "flights", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("cause"), F.col(f"{c}_minutes").alias("minutes"),
+                 F.col(f"{c}_flights").alias("cause_flights"))
+        for c in DELAY_CAUSES])))
+    mean = F.when(F.col("cause_flights") > 0, F.col("minutes") / F.col("cause_flights"))
+    return (long.withColumn("mean_minutes", mean)
+            .select("UniqueCarrier", "Year", "cause", "flights", "cause_flights", "minutes",
+                    "mean_minutes")
+            .orderBy("UniqueCarrier", "Year", "cause"))

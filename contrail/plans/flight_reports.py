@@ -132,3 +132,7 @@ def carrier_rating_vs_delays(spark: SparkSession, root: str) -> DataFrame:
     """Per carrier and year: review ratings beside delayed and cancelled shares."""
     ratings = reviews.coded_ratings_by_year(read_table(spark, root, "reviews"))
     return reviews.rating_vs_operations(ratings, fl.canonical_flights(spark, root))
+
+
+def carrier_delay_minutes_by_cause(spark: SparkSession, root: str) -> DataFrame:
+    return fl.delay_minutes_by_cause(fl.canonical_flights(spark, root))

@@ -239,3 +239,18 @@ ops AS (
 SELECT Code, Year, reviews, mean_rating, recommend_share, flights, delayed_share, cancelled_share
 FROM ratings FULL JOIN ops USING (Code, Year)
 ORDER BY Code, Year"""
+
+_CAUSES = ("CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay")
+
+CARRIER_DELAY_MINUTES_BY_CAUSE_SQL = _WITH + """,
+kept AS (SELECT * FROM flights WHERE UniqueCarrier IS NOT NULL AND Date IS NOT NULL),
+by_cause AS (""" + "\nUNION ALL\n".join(f"""
+  SELECT UniqueCarrier, CAST(year(Date) AS INTEGER) AS Year, '{c}' AS cause,
+         CAST(count(*) AS BIGINT) AS flights,
+         CAST(count(*) FILTER (WHERE {c} > 0) AS BIGINT) AS cause_flights,
+         CAST(coalesce(sum(coalesce({c}, 0)), 0) AS DOUBLE) AS minutes
+  FROM kept GROUP BY 1, 2""" for c in _CAUSES) + """)
+SELECT UniqueCarrier, Year, cause, flights, cause_flights, minutes,
+       CASE WHEN cause_flights > 0 THEN minutes / cause_flights END AS mean_minutes
+FROM by_cause
+ORDER BY UniqueCarrier, Year, cause"""

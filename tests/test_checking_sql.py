@@ -64,6 +64,8 @@ CASES = {
     "carrier_route_trend": (fr.carrier_route_trend, frs.CARRIER_ROUTE_TREND_SQL),
     "review_rating_by_carrier": (tj.review_rating_by_carrier, tjs.REVIEW_RATING_BY_CARRIER_SQL),
     "carrier_rating_vs_delays": (fr.carrier_rating_vs_delays, frs.CARRIER_RATING_VS_DELAYS_SQL),
+    "carrier_delay_minutes_by_cause": (fr.carrier_delay_minutes_by_cause,
+                                       frs.CARRIER_DELAY_MINUTES_BY_CAUSE_SQL),
 }
 
 
