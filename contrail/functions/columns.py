@@ -13,17 +13,19 @@ def null_if_nan(c: Column) -> Column:
 
 
 def finite_or_zero(c: Column) -> Column:
-    """NULL, NaN and +/-infinity become 0; other values are truncated to an integer."""
+    """NULL, NaN and +/-infinity become 0; other values are truncated to an integer (NULL if too large)."""
     bad = c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))
-    return F.when(bad, F.lit(0)).otherwise(c.cast("double")).cast("bigint")
+    return F.when(bad, F.lit(0)).otherwise(c.cast("double")).try_cast("bigint")
 
 
 def assemble_date(year: Column, month: Column, day: Column) -> Column:
     """Date from split parts: missing or infinite parts read as 0, month and day
-    zero-padded; a date that does not exist (30 February, month 0) gives NULL."""
-    text = F.concat_ws("-", finite_or_zero(year).cast("string"),
-                       F.lpad(finite_or_zero(month).cast("string"), 2, "0"),
-                       F.lpad(finite_or_zero(day).cast("string"), 2, "0"))
+    zero-padded; a date that does not exist (30 February, month 0 or 123) gives NULL."""
+    def two_digits(part: Column) -> Column:
+        text = finite_or_zero(part).cast("string")
+        return F.when(F.length(text) < 2, F.concat(F.lit("0"), text)).otherwise(text)
+
+    text = F.concat(finite_or_zero(year).cast("string"), F.lit("-"), two_digits(month), F.lit("-"), two_digits(day))
     return text.try_cast("date")
 
 
@@ -61,8 +63,3 @@ def uniform_hash(seed: int, *cols: Column) -> Column:
     """
     h = F.xxhash64(F.lit(seed), *cols)
     return (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))
-
-
-def blank_to_null(c: Column, sentinels=("",)) -> Column:
-    """Given text sentinels (such as ``''``) become NULL."""
-    return F.when(c.isin(*sentinels), F.lit(None)).otherwise(c)

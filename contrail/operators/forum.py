@@ -86,12 +86,17 @@ def coded_comments(comments: DataFrame, posts_coded: DataFrame) -> DataFrame:
 
 
 def forum_documents(posts_coded: DataFrame, comments_coded: DataFrame) -> DataFrame:
-    """Posts (title, space, body) and comments as (kind, id, date, content, Code)."""
+    """Posts (title, space, body) and comments as (kind, id, date, content, Code, parts).
+
+    ``parts`` holds the texts that make up the content.
+    """
     p = (posts_coded.filter((F.col("title") != DELETED) & (F.col("content") != DELETED))
          .select(F.lit("post").alias("kind"), "id", "date",
-                 F.concat_ws(" ", "title", "content").alias("content"), "Code"))
+                 F.concat_ws(" ", "title", "content").alias("content"), "Code",
+                 F.array("title", "content").alias("parts")))
     c = (comments_coded.filter(F.col("content") != DELETED)
-         .select(F.lit("comment").alias("kind"), "id", "date", "content", "Code"))
+         .select(F.lit("comment").alias("kind"), "id", "date", "content", "Code",
+                 F.array("content").alias("parts")))
     return p.unionByName(c)
 
 
@@ -105,8 +110,8 @@ def recent_posts(posts: DataFrame, end: str = "2024-01-07 23:59:59", days: int =
     end_ts = datetime.fromisoformat(end)
     start_ts = end_ts - timedelta(days=days)
     latest = posts_latest_dated(posts)
-    return (latest.filter(F.col("date").between(F.lit(start_ts).cast("timestamp_ntz"),
-                                                F.lit(end_ts).cast("timestamp_ntz")))
+    return (latest.filter(F.col("date").between(F.lit(start_ts.isoformat(" ")).cast("timestamp_ntz"),
+                                                F.lit(end_ts.isoformat(" ")).cast("timestamp_ntz")))
             .select("id", "date", "title", "subreddit", "score"))
 
 

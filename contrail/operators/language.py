@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from contrail.functions.text import split_chunks
+from contrail.functions.text import chunk_text, split_chunks
 
 # Frequent function words per language; short and distinctive enough to vote.
 PROFILES = {
@@ -116,3 +116,23 @@ def translate_non_english(docs: DataFrame, text_col: str = "content",
 
     with_lang = docs.withColumn("language", detect_language(F.col(text_col)))
     return with_lang.withColumn(text_col, _translate(F.col(text_col), F.col("language")))
+
+
+def translate_from_table(docs: DataFrame, translations: DataFrame, limit: int = 5000) -> DataFrame:
+    """Translate documents of (kind, id, parts) by a table of (text, english).
+
+    Every part is looked up chunk by chunk, exactly as written. A part of which
+    any chunk has no translation stays as it was; ``translated`` tells whether a
+    part was replaced. Parts are joined by spaces in ``content``.
+    """
+    known = translations.where("english is not null").groupBy("text").agg(F.min("english").alias("english"))
+    parts = docs.select("kind", "id", F.posexplode("parts").alias("part", "original"))
+    chunks = parts.select("kind", "id", "part", "original", F.posexplode(chunk_text(F.col("original"), limit)).alias("chunk", "text"))
+    found = chunks.join(known, "text", "left").groupBy("kind", "id", "part").agg(
+        F.min("original").alias("original"), F.every(F.col("english").isNotNull()).alias("whole"),
+        F.array_sort(F.collect_list(F.struct("chunk", "english"))).alias("chunks"))
+    text = F.when(F.col("whole"), F.array_join("chunks.english", " ")).otherwise(F.col("original"))
+    return (found.groupBy("kind", "id")
+            .agg(F.array_sort(F.collect_list(F.struct("part", text.alias("text")))).alias("parts"),
+                 F.some("whole").alias("translated"))
+            .select("kind", "id", F.array_join("parts.text", " ").alias("content"), "translated"))

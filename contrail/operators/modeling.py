@@ -36,7 +36,6 @@ ROW_KEY = "_row_id"
 BUCKETS = 1 << 12
 ROWS_PER_BUCKET = 1_000_000
 MAX_TREE_DEPTH = 30
-FOREST_DEPTH = 10
 
 
 def training_set(flight_weather: DataFrame) -> DataFrame:
@@ -179,10 +178,10 @@ RECIPES = {
     "cancel_tree_balanced_depth10": Recipe("cancelled", F11, ("undersample", "split"), max_depth=10),
     "weather_delay_forest": Recipe("weather_delayed", BASE + ("precipitation",), ("split",),
                                    test_fraction=0.2, stratified=True, model="forest", trees=50,
-                                   balanced=True, max_depth=FOREST_DEPTH),
+                                   balanced=True, max_depth=MAX_TREE_DEPTH),
     "weather_cancel_forest": Recipe("weather_cancelled", BASE + ("CRSArrTime", "CRSElapsedTime"),
                                     ("split",), test_fraction=0.2, stratified=True, model="forest",
-                                    trees=100, balanced=True, max_depth=FOREST_DEPTH),
+                                    trees=100, balanced=True, max_depth=MAX_TREE_DEPTH),
 }
 
 

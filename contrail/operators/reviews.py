@@ -40,7 +40,7 @@ def dedup_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def review_documents(reviews: DataFrame, slugs: dict[str, str] = REVIEW_CARRIERS) -> DataFrame:
-    """Clean, de-duplicated and coded reviews as (id, date, content, Code)."""
+    """Clean, de-duplicated and coded reviews as (id, date, content, Code, parts)."""
     df = dedup_reviews(reviews)
     df = df.withColumns({
         "title": F.when(F.col("title").isin("", DELETED), None).otherwise(F.col("title")),
@@ -51,7 +51,8 @@ def review_documents(reviews: DataFrame, slugs: dict[str, str] = REVIEW_CARRIERS
     return (df.withColumn("_ts", ts).filter(F.col("_ts").isNotNull())
             .select(review_id(*REVIEW_KEY).alias("id"),
                     F.date_format("_ts", "yyyy-MM-dd HH:mm:ss").alias("date"),
-                    F.concat_ws(" ", "title", "review").alias("content"), "Code"))
+                    F.concat_ws(" ", "title", "review").alias("content"), "Code",
+                    F.array("title", "review").alias("parts")))
 
 
 def rating_by_carrier(reviews: DataFrame, slugs: dict[str, str] = REVIEW_CARRIERS) -> DataFrame:

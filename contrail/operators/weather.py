@@ -130,7 +130,9 @@ def hourly_rows(payloads: DataFrame) -> DataFrame:
     """
     year, month = path_year_month(F.col("source_path"))
     h = "hourly"
-    zipped = F.arrays_zip(*[F.col(f"{h}.{c}").alias(c) for c in ("time",) + WEATHER_MEASURES])
+    # A missing measure is an empty array: a NULL one would take the whole payload with it.
+    measures = [F.coalesce(F.col(f"{h}.{c}"), F.array().cast("array<double>")).alias(c) for c in WEATHER_MEASURES]
+    zipped = F.arrays_zip(F.col(f"{h}.time").alias("time"), *measures)
     rows = (payloads.filter(F.col(h).isNotNull())
             .select("latitude_deg", "longitude_deg", "start_date", "end_date",
                     year.alias("year"), month.alias("month"), F.explode(zipped).alias("z")))

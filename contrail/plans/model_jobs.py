@@ -20,7 +20,7 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
     Iterative fits re-read their input many times; cutting the lineage here
     keeps them from re-running the flight-weather join and survives executor loss.
     """
-    return cut_lineage_spread(ml.training_set(flight_weather_table(spark, root, with_row_id=True)))
+    return cut_lineage_spread(ml.training_set(flight_weather_table(spark, root, with_row_id=True)), ml.ROW_KEY)
 
 
 def disruption_training_set(spark: SparkSession, root: str) -> DataFrame:
@@ -70,10 +70,8 @@ def fit_recipe(spark: SparkSession, root: str, name: str, model_path: str | None
     model.write().overwrite().save(model_path)
     reloaded = PipelineModel.load(model_path)
     scored = ml.score(model, test)
-    check = (ml.score(reloaded, test).select(ml.ROW_KEY, F.col("prediction").alias("_p2"))
-             .join(scored.select(ml.ROW_KEY, "prediction"), ml.ROW_KEY)
-             .filter(F.col("_p2") != F.col("prediction")).limit(1).count())
-    if check:
+    both = ml.score(reloaded, scored.select(*features, F.col("prediction").alias("_first")))
+    if not both.filter(F.col("_first") != F.col("prediction")).isEmpty():
         raise RuntimeError(f"reloaded model {name} predicts differently")
     return FittedRecipe(name, recipe, reloaded, train, test, features, scored)
 

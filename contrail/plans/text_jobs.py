@@ -24,11 +24,20 @@ def coded_comments(spark: SparkSession, root: str) -> DataFrame:
 def forum_documents(spark: SparkSession, root: str) -> DataFrame:
     posts = coded_posts(spark, root)
     comments = forum.coded_comments(read_table(spark, root, "comments"), posts)
-    return forum.forum_documents(posts, comments)
+    return forum.forum_documents(posts, comments).drop("parts")
 
 
 def review_documents(spark: SparkSession, root: str) -> DataFrame:
-    return reviews.review_documents(read_table(spark, root, "reviews"))
+    return reviews.review_documents(read_table(spark, root, "reviews")).drop("parts")
+
+
+def document_parts(spark: SparkSession, root: str) -> DataFrame:
+    """The separate texts of every document, as (kind, id, parts)."""
+    posts = coded_posts(spark, root)
+    comments = forum.coded_comments(read_table(spark, root, "comments"), posts)
+    reviewed = reviews.review_documents(read_table(spark, root, "reviews")).withColumn("kind", F.lit("review"))
+    return forum.forum_documents(posts, comments).select("kind", "id", "parts").unionByName(
+        reviewed.select("kind", "id", "parts"))
 
 
 def all_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,18 +63,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def cut_lineage_spread(df: DataFrame) -> DataFrame:
-    """``cut_lineage``, then spread over at least one partition per core.
+def cut_lineage_spread(df: DataFrame, key: str, rows: int = 500_000, fewest: int = 32) -> DataFrame:
+    """``cut_lineage``, with rows dealt by ``key`` into partitions whose number depends on the data only.
 
-    Iterative fits run one task per partition on every pass; a small input
-    that ends up in a few partitions would leave cores idle. Large inputs
-    already have more partitions than cores and are left as they are.
+    Iterative fits sample by partition, so the same rows must lie in the same
+    partitions whatever the cluster's size; and a small input is spread enough to
+    keep its cores busy.
     """
-    out = cut_lineage(df)
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if out.rdd.getNumPartitions() < cores:
-        out = cut_lineage(out.repartition(cores))
-    return out
+    held = cut_lineage(df)
+    parts = max(held.count() // rows, fewest)
+    return cut_lineage(held.repartition(parts, key).sortWithinPartitions(key))
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -86,12 +83,3 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that touches the local filesystem."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -3,14 +3,14 @@
 Snapshot files are read as a file stream in arrival order with a declared
 schema. Every micro-batch is upserted by id into a table laid out in hash
 buckets of the id: only the buckets the batch touches are rewritten, each
-into a new folder ``bucket=<b>/version=<batch id>`` holding the merge of the
+into a new folder ``bucket=<b>/version=<next number>`` holding the merge of the
 bucket's previous version and the batch (per id, the row with the latest
 ``run_date`` wins). The current table is the latest version of every bucket.
 
 The stream's checkpoint records which files each batch read, so a stop and
-restart resumes where it left off; a batch replayed after a crash rewrites
-the same folders from the same inputs; and because the newest ``run_date``
-always wins, reading a snapshot twice or late changes nothing.
+restart resumes where it left off; and because the newest ``run_date``
+always wins, reading a snapshot twice or late, or replaying a batch after a crash, changes
+nothing.
 """
 
 from __future__ import annotations
@@ -30,14 +30,14 @@ def bucket_of(key: F.Column, buckets: int = BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def _latest_versions(spark: SparkSession, target: str, before: int | None = None) -> dict[int, int]:
-    """Latest version folder of every bucket (only versions older than ``before`` if given)."""
+def _latest_versions(spark: SparkSession, target: str) -> dict[int, int]:
+    """Latest version folder of every bucket; none only where the table does not exist yet."""
     try:
         listing = spark.read.parquet(target).select(BUCKET, VERSION)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
-    if before is not None:
-        listing = listing.filter(F.col(VERSION) < before)
     return {int(r[0]): int(r[1]) for r in listing.groupBy(BUCKET).agg(F.max(VERSION)).collect()}
 
 
@@ -53,22 +53,23 @@ def current_table(spark: SparkSession, target: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(*_paths(target, versions))
 
 
-def upsert_latest(batch: DataFrame, batch_id: int, target: str, key: str = "id",
+def upsert_latest(batch: DataFrame, target: str, key: str = "id",
                   order: str = "run_date", buckets: int = BUCKETS) -> None:
     """Merge one micro-batch into ``target``, rewriting only the buckets it touches."""
     spark = batch.sparkSession
     schema = batch.schema
     batch = batch.persist()
     touched = {int(r[0]) for r in batch.select(bucket_of(F.col(key), buckets)).distinct().collect()}
-    previous = {b: v for b, v in _latest_versions(spark, target, before=batch_id).items()
-                if b in touched}
+    versions = _latest_versions(spark, target)
+    previous = {b: v for b, v in versions.items() if b in touched}
+    # Above all that exist, whatever stream wrote them: a new checkpoint starts its batches at 0.
+    version = max(versions.values(), default=-1) + 1
     merged = batch
     if previous:
         merged = spark.read.schema(schema).parquet(*_paths(target, previous)).unionByName(batch)
     out = (latest_snapshot(merged, key, order)
-           .withColumns({BUCKET: bucket_of(F.col(key), buckets), VERSION: F.lit(batch_id)}))
-    # Dynamic overwrite replaces only this batch's (bucket, version) folders,
-    # so a replayed batch rewrites exactly what it wrote before. The range
+           .withColumns({BUCKET: bucket_of(F.col(key), buckets), VERSION: F.lit(version)}))
+    # A replayed batch merges into what its first run left, which changes nothing. The range
     # shuffle on (bucket, id) keeps few files per bucket without one task per bucket.
     (out.repartitionByRange(BUCKET, key).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
@@ -93,7 +94,7 @@ def ingest_snapshots(spark: SparkSession, landing: str, target: str, checkpoint:
     # Every snapshot lands as its own folder of parquet files under ``landing``.
     stream = reader.parquet(f"{landing.rstrip('/')}/*/")
     query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: upsert_latest(df, batch_id, target, key, order,
+             .foreachBatch(lambda df, _: upsert_latest(df, target, key, order,
                                                               buckets))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
