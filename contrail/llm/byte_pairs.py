@@ -28,8 +28,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Pieces at a time: bounds memory for very long texts.
 RUN = 100_000
-# Distinct pieces that a worker remembers before it starts over.
-REMEMBERED = 500_000
+# Distinct pieces, and pairs of tokens, that a worker remembers before it starts over.
+REMEMBERED = 300_000
 
 
 class Vocabulary:
@@ -42,6 +42,7 @@ class Vocabulary:
         # Every beginning of a token, with its rank where it is a token itself.
         self.beginnings = {b[:k]: None for b in ranks for k in range(1, len(b))} | ranks
         self.edges: dict[int, tuple[list, list]] = {}
+        self.pairs: dict[tuple[int | None, int], bool] = {}
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -116,16 +117,23 @@ class Prefixes:
         self.data = data = self.data + more
         self.last += [None] * len(more)
         last, size, v = self.last, len(data), self.vocabulary
-        beginnings, adjacent = v.beginnings, v.adjacent
+        find, pairs = v.beginnings.get, v.pairs
+        if len(pairs) > REMEMBERED:
+            pairs.clear()
         for start in range(max(0, known - v.longest), size):
             before = last[start]
             if start and before is None:
                 continue
             for end in range(start + 1, size + 1):
-                rank = beginnings.get(data[start:end], -1)
+                rank = find(data[start:end], -1)
                 if rank == -1:
                     break
-                if rank is not None and end > known and last[end] is None and adjacent(before, rank):
+                if rank is None or last[end] is not None or end <= known:
+                    continue
+                fits = pairs.get((before, rank))
+                if fits is None:
+                    fits = pairs[before, rank] = v.adjacent(before, rank)
+                if fits:
                     last[end] = rank
 
     def replace(self, start: int, end: int, new: bytes) -> None:

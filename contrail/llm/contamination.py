@@ -240,13 +240,15 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text",
     """
     names = [f.name for f in FIELDS]
     keep = [c for c in keep or docs.columns if c not in names]
-    out = docs.select(*keep, F.col(text).cast("string").alias("_whole"))
+    carries = text in keep and docs.schema[text].dataType == T.StringType()
+    whole = text if carries else "_whole"
+    out = docs.select(*keep, *([] if carries else [F.col(text).cast("string").alias(whole)]))
     count = block_count(items, item_text, limit)
     for k in range(count):
         phrases = block(items, item_name, item_text, k, count)
         made = [T.StructField(f"_{f.name}", f.dataType) for f in FIELDS]
-        carried = [c for c in out.columns if c != "_whole" or k < count - 1]
-        out = map_texts(out, "_whole", made, lambda texts, p=phrases: {
+        carried = [c for c in out.columns if c in keep or c in names or k < count - 1]
+        out = map_texts(out, whole, made, lambda texts, p=phrases: {
             f"_{n}": v for n, v in _scan(texts, p).items()}, carried)
         spans, found = F.col("_hit_spans"), F.col("_items")
         if k:
@@ -272,7 +274,8 @@ def _merged(spans):
 
 def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """The documents with all found passages cut out of their texts; other columns stay."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"))
+    rest = F.struct(*[c for c in docs.columns if c != text], F.lit(0).alias("_")).alias("row")
+    rows = docs.select(rest, F.col(text).alias("text"))
     found = find_passages(rows, items)
     at = found.columns.index("text")
 

@@ -205,8 +205,10 @@ def held_out(name: str):
 def keep_good(docs: DataFrame, labels: DataFrame, name: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that score at least one half; all columns stay."""
     model = fit_quality(docs, labels.where(~held_out(name)), name, text)
-    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"))
-    return score_quality(whole, model, keep=["row"]).where("score >= 0.5").select("row.*")
+    rest = F.struct(*[c for c in docs.columns if c != text], F.lit(0).alias("_")).alias("row")
+    scored = score_quality(docs.select(rest, F.col(text).alias("text")), model)
+    return scored.where("score >= 0.5").select(*[
+        F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 SLICE_BYTES = 1 << 20
 
+# Rows that Spark hands to a Python worker at a time: whole texts are long rows.
+BATCH_ROWS = 1000
+_BATCH_SETTING, _BATCH_DEFAULT = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000"
+
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -33,7 +37,12 @@ def map_texts(df: DataFrame, text: str, fields: list[T.StructField],
     ``work`` gets an Arrow array of texts without NULLs and returns one value
     list per field. ``keep`` names the columns to carry along (all by default);
     a carried column with the name of a new field is replaced by it.
+
+    Lowers the session's number of rows per Arrow batch if that is at its default.
     """
+    settings = df.sparkSession.conf
+    if settings.get(_BATCH_SETTING, _BATCH_DEFAULT) == _BATCH_DEFAULT:
+        settings.set(_BATCH_SETTING, str(BATCH_ROWS))
     new = {f.name for f in fields}
     kept = [c for c in (df.columns if keep is None else keep) if c not in new]
     schema = T.StructType([df.schema[c] for c in kept] + fields)
