@@ -39,8 +39,6 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {i: b for b, i in ranks.items()}
         self.longest = max(map(len, ranks))
-        # Every beginning of a token, with its rank where it is a token itself.
-        self.beginnings = {b[:k]: None for b in ranks for k in range(1, len(b))} | ranks
         self.edges: dict[int, tuple[list, list]] = {}
         self.pairs: dict[tuple[int | None, int], bool] = {}
 
@@ -112,29 +110,34 @@ class Prefixes:
         self.append(data)
 
     def append(self, more: bytes) -> None:
-        """Extend the string. Work depends on the new bytes and one token's length only."""
+        """Extend the string. Work depends on the new bytes and one token's length only.
+
+        The valid last token is unique, so the search for it ends with the first
+        that fits. The one before, made longer, is tried first, then the shortest.
+        """
         known = len(self.data)
         self.data = data = self.data + more
-        self.last += [None] * len(more)
-        last, size, v = self.last, len(data), self.vocabulary
-        find, pairs = v.beginnings.get, v.pairs
+        last, v = self.last, self.vocabulary
+        find, pairs = v.ranks.get, v.pairs
         if len(pairs) > REMEMBERED:
             pairs.clear()
-        for start in range(max(0, known - v.longest), size):
-            before = last[start]
-            if start and before is None:
-                continue
-            for end in range(start + 1, size + 1):
-                rank = find(data[start:end], -1)
-                if rank == -1:
-                    break
-                if rank is None or last[end] is not None or end <= known:
+        longer = known
+        for end in range(known + 1, len(data) + 1):
+            found = None
+            for start in chain((longer,), range(end - 1, max(end - v.longest, 0) - 1, -1)):
+                rank = find(data[start:end])
+                if rank is None:
+                    continue
+                before = last[start]
+                if start and before is None:
                     continue
                 fits = pairs.get((before, rank))
                 if fits is None:
                     fits = pairs[before, rank] = v.adjacent(before, rank)
                 if fits:
-                    last[end] = rank
+                    found, longer = rank, start
+                    break
+            last.append(found)
 
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Put ``new`` in place of the bytes from ``start`` to ``end``; prefixes before it stay."""
