@@ -201,20 +201,20 @@ def join_flight_weather(flights: DataFrame, origins: DataFrame, hourly: DataFram
                        "CRSDepHour": departure_hour(F.col("CRSDepTime")),
                        "_rlat": F.round("latitude", digits), "_rlon": F.round("longitude", digits)}))
     w = weather_by_key(hourly, digits)
-    cond = ((f["Year"] == w["w_year"]) & (f["Month"] == w["w_month"])
-            & (f["DayofMonth"] == w["w_day"]) & (f["CRSDepHour"] == w["w_hour"])
-            & (f["_rlat"] == w["w_rlat"]) & (f["_rlon"] == w["w_rlon"]))
-    # Flights that cannot match (a NULL key, or hour 24) skip the shuffle join:
-    # NULL keys would all hash to one reduce task, and origins without
-    # coordinates can be a large share of the flights.
-    keys = ["Year", "Month", "DayofMonth", "CRSDepHour", "_rlat", "_rlon"]
-    matchable = F.lit(True)
+    # Flights that cannot match (a NULL key, or hour 24) can be a large share, and
+    # equal keys would send them all to one task: a hash of the row spreads them.
+    keys = {"Year": "w_year", "Month": "w_month", "DayofMonth": "w_day", "CRSDepHour": "w_hour",
+            "_rlat": "w_rlat", "_rlon": "w_rlon"}
+    matchable = F.col("CRSDepHour") < 24
     for k in keys:
         matchable = matchable & F.col(k).isNotNull()
-    matchable = matchable & (F.col("CRSDepHour") < 24)
-    no_weather = F.lit(None).cast(w.schema["w"].dataType).alias("w")
-    joined = (f.filter(matchable).join(w, cond, "left").drop(*w.columns[:-1])
-              .unionByName(f.filter(~matchable).select("*", no_weather)))
+    f = f.withColumn("_spread", F.when(matchable, F.lit(0).cast("long")).otherwise(
+        F.xxhash64(*flights.columns).bitwiseOR(F.lit(1))))
+    w = w.withColumn("w_spread", F.lit(0).cast("long"))
+    cond = f["_spread"] == w["w_spread"]
+    for k, other in keys.items():
+        cond = cond & (f[k] == w[other])
+    joined = f.join(w, cond, "left")
     fills = {c: F.coalesce(F.col(c), F.lit(0.0))
              for c in ("CarrierDelay", "WeatherDelay", "NASDelay", "LateAircraftDelay")}
     joined = joined.withColumns(fills)

@@ -11,11 +11,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contrail.operators import flight_csv
 from contrail.operators import flights as fl
 from contrail.operators import reviews
 from contrail.session import scratch_path
 from contrail.sources.files import write_parquet
-from contrail.sources.tables import read_table
+from contrail.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +39,22 @@ def build_flights(spark: SparkSession, root: str) -> DataFrame:
     return build_flights_job(spark, root, scratch_path(spark, "flights"))
 
 
+def land_flight_csv_job(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str) -> DataFrame:
+    """Land a table of raw CSV lines as flights, overwriting; malformed lines go to ``quarantine_path``.
+
+    Returns the landed flights, read back.
+    """
+    lines = spark.read.schema(flight_csv.LINES).parquet(input_path)
+    write_parquet(flight_csv.malformed_lines(lines), quarantine_path)
+    write_parquet(flight_csv.landed_flights(lines), output_path)
+    return spark.read.parquet(output_path)
+
+
+def land_flight_csv(spark: SparkSession, root: str) -> DataFrame:
+    return land_flight_csv_job(spark, table_path(root, "flight_csv_lines"), scratch_path(spark, "csv_flights"),
+                               scratch_path(spark, "csv_malformed"))
+
+
 def unmapped_source_columns(spark: SparkSession, root: str) -> DataFrame:
     return fl.unmapped_columns(spark, root)
 

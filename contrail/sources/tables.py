@@ -15,15 +15,16 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str, with_row_id: bool = False) -> DataFrame:
     """Read input table ``name`` under ``root`` with its declared schema.
 
-    ``with_row_id`` adds ``_row_id``: the table name and the row's position in
-    its file. It is stable whatever the partitioning, so it can seed hashes
-    for repeatable sampling even where whole rows repeat.
+    ``with_row_id`` adds ``_row_id``: the table name, the file's path below the
+    table's folder and the row's position in the file. It is stable whatever
+    the partitioning, so it can seed hashes for repeatable sampling even where
+    whole rows repeat.
     """
     df = spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(root, name))
     if with_row_id:
         df = df.withColumn(
             "_row_id",
-            F.concat_ws(":", F.lit(name), F.regexp_extract(F.col("_metadata.file_path"), r"[^/]*$", 0),
+            F.concat_ws(":", F.lit(name), F.regexp_extract(F.col("_metadata.file_path"), rf"/{name}\.parquet(.*)$", 1),
                         F.col("_metadata.row_index").cast("string")))
     return df
 

@@ -7,6 +7,8 @@ import os
 
 import pytest
 
+from contrail.plans import feedback_jobs as fb
+from contrail.plans import feedback_jobs_sql as fbs
 from contrail.plans import flight_reports as fr
 from contrail.plans import flight_reports_sql as frs
 from contrail.plans import model_jobs as mj
@@ -66,6 +68,8 @@ CASES = {
     "carrier_rating_vs_delays": (fr.carrier_rating_vs_delays, frs.CARRIER_RATING_VS_DELAYS_SQL),
     "carrier_delay_minutes_by_cause": (fr.carrier_delay_minutes_by_cause,
                                        frs.CARRIER_DELAY_MINUTES_BY_CAUSE_SQL),
+    "comment_threads": (fb.comment_threads, fbs.COMMENT_THREADS_SQL),
+    "daily_disruption_vs_feedback": (fb.daily_disruption_vs_feedback, fbs.DAILY_DISRUPTION_VS_FEEDBACK_SQL),
 }
 
 
