@@ -1,8 +1,9 @@
 """Language detection and translation of documents.
 
 Detection counts each text's hits in small per-language lists of common
-function words, inside the row (array expressions, no shuffle). A text with
-no hit is undetectable and counts as not English.
+function words, inside the row (array expressions, no shuffle). Short remarks
+often have none; these are told by everyday words of travel feedback. A text
+without either is undetectable and counts as not English.
 
 Translation works chunk by chunk: non-English text is cut into chunks of at
 most 5,000 characters, each chunk goes through a translator, and the
@@ -35,6 +36,25 @@ PROFILES = {
            "auf", "für", "war", "aber", "den", "dem", "zu", "es", "sie", "auch", "noch", "wurde"),
 }
 
+# Everyday words of travel feedback that belong to one of these languages only.
+FEEDBACK_WORDS = {
+    "en": ("flight", "flights", "plane", "airport", "seat", "seats", "crew", "staff", "luggage", "bag", "bags",
+           "boarding", "gate", "runway", "aisle", "window", "desk", "ticket", "fare", "refund", "voucher", "food",
+           "snack", "drink", "coffee", "phone", "delay", "delayed", "late", "cancelled", "lost", "broken", "stuck",
+           "missed", "waiting", "hour", "hours", "morning", "evening", "weather", "schedule", "family", "kids",
+           "good", "great", "best", "nice", "easy", "quick", "smooth", "clean", "friendly", "helpful", "polite",
+           "pleasant", "comfortable", "amazing", "perfect", "love", "loved", "enjoyed", "thanks", "bad", "worst",
+           "awful", "poor", "slow", "dirty", "rude", "angry", "useless", "disappointing", "never", "always",
+           "really", "too", "again", "before", "after"),
+    "fr": ("vol", "vols", "avion", "aéroport", "siège", "équipage", "bagage", "bagages", "retard", "retardé",
+           "annulé", "perdu", "repas", "merci", "bon", "bonne", "mauvais", "mauvaise", "toujours", "jamais"),
+    "es": ("vuelos", "avión", "aeropuerto", "asiento", "tripulación", "equipaje", "retraso", "retrasado",
+           "cancelado", "perdido", "comida", "gracias", "bueno", "excelente", "malo", "siempre", "nunca"),
+    "de": ("flug", "flüge", "flugzeug", "flughafen", "sitz", "besatzung", "gepäck", "verspätung", "verspätet",
+           "storniert", "verloren", "erstattung", "essen", "danke", "gut", "großartig", "schlecht", "spät",
+           "immer", "nie"),
+}
+
 # A small travel glossary used by the built-in translator (source word -> English).
 GLOSSARY = {
     "fr": {"vol": "flight", "retard": "delay", "retardé": "delayed", "avion": "plane",
@@ -63,12 +83,8 @@ def _hits(words: Column, vocabulary: tuple[str, ...]) -> Column:
     return F.size(F.filter(words, lambda w: w.isin(*vocabulary)))
 
 
-def detect_language(text: Column, profiles: dict[str, tuple[str, ...]] = PROFILES) -> Column:
-    """The profile language with most hits among the text's words; NULL when none hits.
-
-    Ties go to the profile listed first.
-    """
-    words = _words(text)
+def _most_hits(words: Column, profiles: dict[str, tuple[str, ...]]) -> Column:
+    """The profile with most hits, the first of equals; NULL when none hits."""
     langs = list(profiles)
     best_n, best_lang = _hits(words, profiles[langs[0]]), F.lit(langs[0])
     for lang in langs[1:]:
@@ -79,6 +95,17 @@ def detect_language(text: Column, profiles: dict[str, tuple[str, ...]] = PROFILE
     return F.when(best_n > 0, best_lang)
 
 
+def detect_language(text: Column, profiles: dict[str, tuple[str, ...]] = PROFILES,
+                    fallback: dict[str, tuple[str, ...]] = FEEDBACK_WORDS) -> Column:
+    """The language with most function words in the text; NULL when nothing tells.
+
+    ``fallback`` decides where no function word occurs. Ties go to the language
+    listed first.
+    """
+    words = _words(text)
+    return F.coalesce(_most_hits(words, profiles), _most_hits(words, fallback))
+
+
 def english_only(docs: DataFrame, text_col: str = "content") -> DataFrame:
     """Documents detected as English; undetectable text is dropped."""
     return docs.filter(F.coalesce(detect_language(F.col(text_col)) == "en", F.lit(False)))

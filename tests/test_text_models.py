@@ -68,6 +68,15 @@ def test_english_only_and_undetectable(spark):
     assert langs == {"a": "en", "b": "fr", "c": None, "d": "de"}
 
 
+def test_short_remarks_without_function_words(spark):
+    texts = {"Delayed wifi excellent voucher.": "en", "Flughafen gepäck flug besatzung.": "de",
+             "Équipage bagage merci.": "fr", "Tripulación aeropuerto equipaje.": "es", "xxxx 😂": None, "": None}
+    df = spark.createDataFrame([(t,) for t in texts], "content string")
+    found = df.select("content", language.detect_language(df.content).alias("language")).collect()
+    assert {r.content: r.language for r in found} == texts
+    assert language.english_only(df).count() == 1
+
+
 def test_translation_passes_english_and_keeps_original_on_failure(spark):
     rows = [("a", "The flight was fine"), ("b", "Le vol est très bon"),
             ("c", "Der Flug war gut und sehr pünktlich")]
