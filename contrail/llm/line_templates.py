@@ -8,9 +8,10 @@ one of them open, so that lines which differ in one place only are one template.
 
 A template that recurs across documents is boilerplate and its lines are dropped.
 Copies of a document, exact or near, are no evidence for that. Equal texts are
-parsed once, and of the texts that hold a template, those whose longest word
-outside that line is the same count as one: near copies nearly always share it,
-unrelated texts hardly ever.
+parsed once. Of every text a sample of its runs of three words is kept, and of the
+texts that hold a template, those that have most of their sample outside that line
+from the same earlier text count as one. Other boilerplate in a text does not make
+it a copy as long as most of its words are its own.
 """
 
 from __future__ import annotations
@@ -34,11 +35,16 @@ OPEN_FROM = 12
 FEWEST_TEXTS = 5
 UNRELATED_SHARE = 0.2
 
+# Runs of words sampled of a text at most, of a line at most, and the words of a line for each.
+TEXT_SAMPLE = 32
+LINE_SAMPLE = 8
+SAMPLE_WORDS = 8
+
 VARIABLE = "<*>"
 
 
 def parse_line(line: Column) -> Column:
-    """The templates that a line fits, as ``keys``, and its longest word, as ``word``.
+    """The templates that a line fits, as ``keys``, and a sample of its runs of three words, as ``runs``.
 
     The closed template comes first, then those with an open segment. A line with
     too few tokens that do not vary fits none.
@@ -58,8 +64,11 @@ def parse_line(line: Column) -> Column:
         closed = F.array(F.xxhash64(n, tokens))
         fixed = F.size(F.filter(tokens, lambda t: t != VARIABLE))
         found = F.when(fixed >= FEWEST_TOKENS, F.concat(closed, F.coalesce(opened, F.array().cast("array<bigint>"))))
-        longest = F.array_max(F.transform(tokens, lambda t: F.struct(F.length(t).alias("n"), F.xxhash64(t).alias("h"))))
-        return F.struct(found.alias("keys"), longest.alias("word"))
+        # The lowest hashes: copies of a line have nearly the same ones.
+        runs = F.sort_array(F.transform(F.slice(tokens, 1, F.greatest(n - 2, F.lit(1))), lambda t, i: F.xxhash64(
+            t, F.get(tokens, i + 1), F.get(tokens, i + 2))))
+        some = F.slice(runs, 1, F.least(F.ceil(n / SAMPLE_WORDS).cast("int"), F.lit(LINE_SAMPLE)))
+        return F.struct(found.alias("keys"), some.alias("runs"))
 
     return let(words_of(masked), keys)
 
@@ -69,23 +78,42 @@ def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("h"), F.length(text).alias("n"))
 
 
+def _in_several(rows: DataFrame, value: str) -> DataFrame:
+    """The values that more than one text holds, and the ``first`` of these texts."""
+    held = rows.groupBy(value).agg(F.min("key.h").alias("first"), F.max("key.h").alias("last"))
+    return held.where("first != last").select(value, "first")
+
+
+def _first_holders(texts: DataFrame) -> DataFrame:
+    """For every text, the first text that holds each of its sampled runs, and the run's line; in order."""
+    runs = cut_lineage(texts.select("key", F.explode("runs").alias("x")).select("key", "x.run", "x.at"))
+    known = runs.join(small_side(cut_lineage(_in_several(runs, "run"))), "run", "left")
+    return known.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(
+        F.coalesce("first", "key.h").alias("first"), "at"))).alias("holders"))
+
+
 def boilerplate_lines(docs: DataFrame, text: str = "text", fewest: int = FEWEST_TEXTS) -> DataFrame:
     """For every text with boilerplate: its ``key`` and the numbers of the lines to drop (from 0)."""
     whole = F.col(text).cast("string")
     lines = F.filter(F.transform(F.split(whole, "\n"), lambda line, i: F.struct(i.alias("at"), parse_line(line).alias("line"))),
-                     lambda x: x["line"]["word"].isNotNull())
-    # The longest words of the two lines that have the longest: one of them is outside any line.
-    top = F.slice(F.reverse(F.array_sort(F.transform("lines", lambda x: F.struct(x["line"]["word"], x["at"])))), 1, 2)
-    parsed = (docs.where(whole != "").select(_text_key(whole).alias("key"), lines.alias("lines"))
-              .groupBy("key").agg(F.first("lines").alias("lines")).withColumn("top", top))
-    lines = cut_lineage(parsed.select("key", "top", F.explode("lines").alias("x")).where("x.line.keys is not null").select(
-        "key", "x.at", "x.line.keys",
-        F.when(F.col("top")[0]["at"] != F.col("x.at"), F.col("top")[0]["word"]["h"])
-        .otherwise(F.get("top", F.lit(1))["word"]["h"]).alias("outside")))
-
-    places = lines.select("key", "at", "outside", F.explode("keys").alias("template"))
-    unrelated = places.groupBy("template", "outside").agg(F.count("*").alias("n"))
-    common = (unrelated.groupBy("template").agg(F.count("*").alias("own"), F.sum("n").alias("n"))
+                     lambda x: F.size(x["line"]["runs"]) > 0)
+    runs = F.flatten(F.transform("lines", lambda x: F.transform(x["line"]["runs"], lambda r: F.struct(
+        r.alias("run"), x["at"].alias("at")))))
+    texts = cut_lineage(
+        docs.where(whole != "").select(_text_key(whole).alias("key"), lines.alias("lines"))
+        .groupBy("key").agg(F.first("lines").alias("lines"))
+        .select("key", F.slice(F.sort_array(runs), 1, TEXT_SAMPLE).alias("runs"), F.transform(
+            F.filter("lines", lambda x: x["line"]["keys"].isNotNull()),
+            lambda x: F.struct(x["at"].alias("at"), x["line"]["keys"].alias("keys"))).alias("lines")))
+
+    places = texts.select("key", F.explode("lines").alias("x")).select("key", "x.at", F.explode("x.keys").alias("template"))
+    places = cut_lineage(places.join(small_side(cut_lineage(_in_several(places, "template"))).select("template"), "template"))
+    told = places.join(_first_holders(texts.join(places.select("key").distinct(), "key", "left_semi")), "key")
+    outside = F.filter("holders", lambda x: x["at"] != F.col("at"))
+    # A text is the last holder of its own runs: the middle one is itself unless most are from earlier texts.
+    unrelated = told.select("template", let(outside, lambda o: F.get(o, F.floor(F.size(o) / 2).cast("int"))["first"]).alias("same"))
+    common = (unrelated.groupBy("template", "same").agg(F.count("*").alias("n"))
+              .groupBy("template").agg(F.count("*").alias("own"), F.sum("n").alias("n"))
               .where((F.col("own") >= fewest) & (F.col("own") >= UNRELATED_SHARE * F.col("n"))).select("template"))
     return places.join(small_side(cut_lineage(common)), "template").groupBy("key").agg(F.collect_set("at").alias("dropped"))
 

@@ -33,3 +33,16 @@ def test_recurring_templates_go_and_the_rest_stays(spark):
     counted = {r.doc_id: (r.n_lines, r.n_dropped) for r in drop_boilerplate(df, counts=True).collect()}
     assert counted[0] == (5, 2) and counted[300] == (0, 0)
     assert drop_boilerplate(df.limit(0)).count() == 0
+
+
+def words(draw, n):
+    return " ".join("".join(draw.choices("abcdefg", k=6)) for _ in range(n)) + "."
+
+
+def test_all_lines_of_a_shared_footer_go(spark):
+    draw = random.Random(3)
+    footer = ["Find more stories like this one at", "our site https://example.org/stories/about-this-collection now and then",
+              "or write to the editors of the collection"]
+    own = [[words(draw, 20), words(draw, 15)] for _ in range(12)]
+    df = spark.createDataFrame([(i, "\n".join(o + footer)) for i, o in enumerate(own)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_boilerplate(df).collect()} == {i: "\n".join(o) for i, o in enumerate(own)}
