@@ -31,9 +31,8 @@ FEWEST_TOKENS = 4
 # From so many tokens on, a template may leave one segment open.
 OPEN_FROM = 12
 
-# Unrelated texts that a template must recur in, and their share of all texts that hold it.
+# Unrelated texts that a template must recur in.
 FEWEST_TEXTS = 5
-UNRELATED_SHARE = 0.2
 
 # Runs of words sampled of a text at most, of a line at most, and the words of a line for each.
 TEXT_SAMPLE = 32
@@ -112,9 +111,7 @@ def boilerplate_lines(docs: DataFrame, text: str = "text", fewest: int = FEWEST_
     outside = F.filter("holders", lambda x: x["at"] != F.col("at"))
     # A text is the last holder of its own runs: the middle one is itself unless most are from earlier texts.
     unrelated = told.select("template", let(outside, lambda o: F.get(o, F.floor(F.size(o) / 2).cast("int"))["first"]).alias("same"))
-    common = (unrelated.groupBy("template", "same").agg(F.count("*").alias("n"))
-              .groupBy("template").agg(F.count("*").alias("own"), F.sum("n").alias("n"))
-              .where((F.col("own") >= fewest) & (F.col("own") >= UNRELATED_SHARE * F.col("n"))).select("template"))
+    common = unrelated.distinct().groupBy("template").count().where(F.col("count") >= fewest).select("template")
     return places.join(small_side(cut_lineage(common)), "template").groupBy("key").agg(F.collect_set("at").alias("dropped"))
 
 

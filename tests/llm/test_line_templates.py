@@ -46,3 +46,18 @@ def test_all_lines_of_a_shared_footer_go(spark):
     own = [[words(draw, 20), words(draw, 15)] for _ in range(12)]
     df = spark.createDataFrame([(i, "\n".join(o + footer)) for i, o in enumerate(own)], "doc_id long, text string")
     assert {r.doc_id: r.text for r in drop_boilerplate(df).collect()} == {i: "\n".join(o) for i, o in enumerate(own)}
+
+
+def test_copies_do_not_hide_a_line_of_unrelated_texts(spark):
+    draw = random.Random(4)
+    notice, often = "This text is free for all readers to use.", "Back to the top of this page"
+    own = [words(draw, 25) for _ in range(20)]
+    copied = [words(draw, 15) for _ in range(8)]
+    rows = [(i, t, [notice, often]) for i, t in enumerate(own)]
+    for i in range(150):
+        lines = list(copied)
+        lines[i % 8] = lines[i % 8].replace(" ", f" {words(draw, 1)} ", 1)
+        rows.append((100 + i, "\n".join(lines), [notice]))
+    rows.append((300, words(draw, 30), [often] * 500))
+    df = spark.createDataFrame([(i, "\n".join([t, *more])) for i, t, more in rows], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_boilerplate(df).collect()} == {i: t for i, t, _ in rows}
