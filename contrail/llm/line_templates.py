@@ -26,13 +26,14 @@ from contrail.sources.tables import table_path
 LEADING = 3
 SEGMENTS = 4
 
-# Tokens that do not vary: lines with fewer say too little to be called boilerplate.
+# Tokens that do not vary: lines with fewer recur by chance and need more evidence.
 FEWEST_TOKENS = 4
 # From so many tokens on, a template may leave one segment open.
 OPEN_FROM = 12
 
-# Unrelated texts that a template must recur in.
+# Unrelated texts that a template must recur in; for short lines, this number divided by their tokens.
 FEWEST_TEXTS = 5
+SHORT_TEXTS = 100
 
 # Runs of words sampled of a text at most, of a line at most, and the words of a line for each.
 TEXT_SAMPLE = 32
@@ -41,13 +42,18 @@ SAMPLE_WORDS = 8
 
 VARIABLE = "<*>"
 
+# Letters of scripts without spaces between words (Thai to Khmer, Japanese, Chinese); two are taken for a word.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+
 
 def parse_line(line: Column) -> Column:
     """The templates that a line fits, as ``keys``, and a sample of its runs of three words, as ``runs``.
 
-    The closed template comes first, then those with an open segment. A line with
-    too few tokens that do not vary fits none.
+    The closed template comes first, then those with an open segment, which short
+    lines do not have. ``fixed`` counts the tokens that do not vary. A line of
+    numbers and signs only fits no template.
     """
+    line = F.when(line.rlike(UNSPACED), F.regexp_replace(line, UNSPACED + "{1,2}", " $0 ")).otherwise(line)
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", VARIABLE)).otherwise(line)
 
     def keys(tokens: Column) -> Column:
@@ -62,12 +68,13 @@ def parse_line(line: Column) -> Column:
             p, lambda x, k: F.xxhash64(s["path"], s["all"].bitwiseXOR(x), k))))
         closed = F.array(F.xxhash64(n, tokens))
         fixed = F.size(F.filter(tokens, lambda t: t != VARIABLE))
-        found = F.when(fixed >= FEWEST_TOKENS, F.concat(closed, F.coalesce(opened, F.array().cast("array<bigint>"))))
+        found = (F.when(fixed >= FEWEST_TOKENS, F.concat(closed, F.coalesce(opened, F.array().cast("array<bigint>"))))
+                 .when(F.exists(tokens, lambda t: t.rlike(r"\p{L}")), closed))
         # The lowest hashes: copies of a line have nearly the same ones.
         runs = F.sort_array(F.transform(F.slice(tokens, 1, F.greatest(n - 2, F.lit(1))), lambda t, i: F.xxhash64(
             t, F.get(tokens, i + 1), F.get(tokens, i + 2))))
         some = F.slice(runs, 1, F.least(F.ceil(n / SAMPLE_WORDS).cast("int"), F.lit(LINE_SAMPLE)))
-        return F.struct(found.alias("keys"), some.alias("runs"))
+        return F.struct(found.alias("keys"), fixed.alias("fixed"), some.alias("runs"))
 
     return let(words_of(masked), keys)
 
@@ -91,6 +98,11 @@ def _first_holders(texts: DataFrame) -> DataFrame:
         F.coalesce("first", "key.h").alias("first"), "at"))).alias("holders"))
 
 
+def _texts_needed(fixed: Column, fewest: int) -> Column:
+    """Unrelated texts that a template with so many fixed tokens must recur in."""
+    return F.when(fixed < FEWEST_TOKENS, F.greatest(SHORT_TEXTS / fixed, F.lit(fewest))).otherwise(fewest)
+
+
 def boilerplate_lines(docs: DataFrame, text: str = "text", fewest: int = FEWEST_TEXTS) -> DataFrame:
     """For every text with boilerplate: its ``key`` and the numbers of the lines to drop (from 0)."""
     whole = F.col(text).cast("string")
@@ -103,15 +115,18 @@ def boilerplate_lines(docs: DataFrame, text: str = "text", fewest: int = FEWEST_
         .groupBy("key").agg(F.first("lines").alias("lines"))
         .select("key", F.slice(F.sort_array(runs), 1, TEXT_SAMPLE).alias("runs"), F.transform(
             F.filter("lines", lambda x: x["line"]["keys"].isNotNull()),
-            lambda x: F.struct(x["at"].alias("at"), x["line"]["keys"].alias("keys"))).alias("lines")))
+            lambda x: F.struct(x["at"].alias("at"), x["line"]["fixed"].alias("fixed"), x["line"]["keys"].alias("keys"))).alias("lines")))
 
-    places = texts.select("key", F.explode("lines").alias("x")).select("key", "x.at", F.explode("x.keys").alias("template"))
+    places = texts.select("key", F.explode("lines").alias("x")).select(
+        "key", "x.at", "x.fixed", F.explode("x.keys").alias("template"))
     places = cut_lineage(places.join(small_side(cut_lineage(_in_several(places, "template"))).select("template"), "template"))
     told = places.join(_first_holders(texts.join(places.select("key").distinct(), "key", "left_semi")), "key")
     outside = F.filter("holders", lambda x: x["at"] != F.col("at"))
     # A text is the last holder of its own runs: the middle one is itself unless most are from earlier texts.
-    unrelated = told.select("template", let(outside, lambda o: F.get(o, F.floor(F.size(o) / 2).cast("int"))["first"]).alias("same"))
-    common = unrelated.distinct().groupBy("template").count().where(F.col("count") >= fewest).select("template")
+    unrelated = told.select("template", "fixed", let(outside, lambda o: F.get(o, F.floor(F.size(o) / 2).cast("int"))["first"]).alias("same"))
+    common = (unrelated.groupBy("template", "same").agg(F.min("fixed").alias("fixed"))
+              .groupBy("template").agg(F.count("*").alias("n"), F.min("fixed").alias("fixed"))
+              .where(F.col("n") >= _texts_needed(F.col("fixed"), fewest)).select("template"))
     return places.join(small_side(cut_lineage(common)), "template").groupBy("key").agg(F.collect_set("at").alias("dropped"))
 
 

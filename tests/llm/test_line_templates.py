@@ -61,3 +61,14 @@ def test_copies_do_not_hide_a_line_of_unrelated_texts(spark):
     rows.append((300, words(draw, 30), [often] * 500))
     df = spark.createDataFrame([(i, "\n".join([t, *more])) for i, t, more in rows], "doc_id long, text string")
     assert {r.doc_id: r.text for r in drop_boilerplate(df).collect()} == {i: t for i, t, _ in rows}
+
+
+def test_short_lines_and_lines_without_spaces(spark):
+    draw = random.Random(5)
+    signs = lambda n: "".join(chr(draw.randint(0x4E00, 0x9FFF)) for _ in range(n)) + "。"
+    passage = "本站所有文章均可在2024年以后免费阅读和转载，但请注明出处。"
+    rows = [(i, words(draw, 20), ["All rights reserved."] + ["Yes."] * (i < 20)) for i in range(50)]
+    rows += [(100 + i, signs(40), [passage]) for i in range(8)]
+    expected = {i: "\n".join([t, *(x for x in more if x == "Yes.")]) for i, t, more in rows}
+    df = spark.createDataFrame([(i, "\n".join([t, *more])) for i, t, more in rows], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_boilerplate(df).collect()} == expected
