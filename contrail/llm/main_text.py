@@ -33,7 +33,9 @@ _ATTRIBUTES = r"""((?:[^>"']++|"[^"]{0,5000}+"|'[^']{0,5000}+')*+)>"""
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-z][^\s/>]*){_ATTRIBUTES}|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?][^>]*>", re.S | re.I)
-NAMED = re.compile(r"""(?:^|\s)(?:class|id|role|aria-label|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+NAMING = {"class", "id", "role", "aria-label", "itemprop"}
+NOT_SHOWN = re.compile(r"""(?:^|[;"'])\s*display\s*:\s*none\b""", re.I)
 
 # Elements within a line of text; all others begin a new block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark math meter output "
@@ -123,9 +125,12 @@ def parse_page(html: str) -> tuple[list[list], list[tuple[int, str]]]:
         if tag in EMPTY:
             continue
         attributes = token[4] or token[7] or ""
-        words = {w for v in NAMED.findall(attributes) for w in re.split(r"[^a-z]+", re.sub(
-            "([a-z])([A-Z])", r"\1-\2", v).lower())} if "=" in attributes else set()
-        hidden = "=" in attributes and re.search(r"display:\s*none|\shidden\b", attributes) is not None
+        words, hidden = set(), False
+        for name, value in ATTRIBUTE.findall(attributes):
+            name = name.lower()
+            if name in NAMING:
+                words.update(re.split(r"[^a-z]+", re.sub("([a-z])([A-Z])", r"\1-\2", value).lower()))
+            hidden = hidden or name == "hidden" or name == "style" and NOT_SHOWN.search(value) is not None
         nodes.append([tag, stack[-1], int(tag in FURNITURE or hidden or bool(words & FURNITURE_WORDS)),
                       int(tag in ("article", "main") or bool(words & ARTICLE_WORDS)), 0, 0, 0, int(tag in LINES)])
         stack.append(len(nodes) - 1)

@@ -60,3 +60,10 @@ def test_trees_learn_a_rule_of_two_features():
     x = np.random.default_rng(1).random((4000, 4))
     labels = (x[:, 0] > 0.5) & (x[:, 1] > 0.3)
     assert ((BoostedTrees.fit(x[:3000], labels[:3000]).log_odds(x[3000:]) > 0) == labels[3000:]).mean() > 0.97
+
+
+def test_only_hidden_elements_are_furniture():
+    for shown in ["style='overflow: hidden'", "class='x hidden-xs'", "title='the hidden park'", "data-style='display:none'"]:
+        assert main_text(f"<div {shown}><p>Text</p></div>", None) == "Text"
+    for hidden in ["hidden", "id=a hidden=''", "style='color: red; display : none'", 'STYLE="display:none"']:
+        assert main_text(f"<div {hidden}><p>Text</p></div><p>More</p>", None) == "More"
