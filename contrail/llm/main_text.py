@@ -14,6 +14,7 @@ others are not. That mark is never a feature, so it is not needed afterwards.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from html import unescape
 
 import numpy as np
@@ -29,10 +30,13 @@ from contrail.sources.tables import table_path
 # Pages that the trees are fitted on at most.
 TRAINING_PAGES = 1000
 
-_ATTRIBUTES = r"""((?:[^>"']++|"[^"]{0,5000}+"|'[^']{0,5000}+')*+)>"""
+# Many or long quoted values are left to the second form of a tag, whose end is looked up.
+_ATTRIBUTES = r"""([^>"']*+(?:(?:"[^"]{0,300}+"|'[^']{0,300}+')[^>"']{0,300}+){0,12}+)>"""
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    rf"|<(/?)([a-z][^\s/>]*){_ATTRIBUTES}|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*){_ATTRIBUTES}|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?][^>]*>", re.S | re.I)
+# Elements whose content is not text of the page, with what ends them.
+SKIPPED = {t: re.compile(rf"</{t}(?:\s[^>]*|/)?>", re.I) for t in
+           "script style noscript template textarea select svg iframe title object".split()}
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 NAMING = {"class", "id", "role", "aria-label", "itemprop"}
 NOT_SHOWN = re.compile(r"""(?:^|[;"'])\s*display\s*:\s*none\b""", re.I)
@@ -63,6 +67,17 @@ LINES = set("p h1 h2 h3 h4 h5 h6 li td th dt dd pre blockquote figcaption".split
 ROOT, PARENT, FLAG, ARTICLE, LINKED, SIZE, SIGNS, LINE = range(8)
 
 
+def tag_ends(html: str) -> tuple[list[int], list[int]]:
+    """The places of all quotes and '>', and for each the '>' that ends a tag which reaches it unquoted, or -1."""
+    marks = [m.start() for m in re.finditer("[\"'>]", html)]
+    ends, following = [-1] * (len(marks) + 1), {}
+    for i in range(len(marks) - 1, -1, -1):
+        sign = html[marks[i]]
+        ends[i] = marks[i] if sign == ">" else ends[following.get(sign, len(marks) - 1) + 1]
+        following[sign] = i
+    return marks, ends
+
+
 def parse_page(html: str) -> tuple[list[list], list[tuple[int, str]]]:
     """The block elements of a page, in page order, and its texts with the number of their element.
 
@@ -73,6 +88,7 @@ def parse_page(html: str) -> tuple[list[list], list[tuple[int, str]]]:
     nodes: list[list] = [["body", -1, 0, 0, 0, 0, 0, 0]]
     texts: list[tuple[int, str]] = []
     stack, pending, linked, at, in_link = [0], [], 0, 0, False
+    ends = None
 
     def flush() -> None:
         nonlocal linked
@@ -97,13 +113,23 @@ def parse_page(html: str) -> tuple[list[list], list[tuple[int, str]]]:
             pending.append(part)
             linked += len(part) if in_link else 0
 
-    for token in TOKEN.finditer(html):
+    while token := TOKEN.search(html, at):
         say(html[at:token.start()])
         at = token.end()
-        tag = token[3] or token[6]
+        tag = token[2] or token[5]
         if not tag:
             continue
-        tag, closing = tag.lower(), token[2] or token[5]
+        tag, closing, attributes = tag.lower(), token[1] or token[4], token[3] or token[6] or ""
+        if token[5]:
+            ends = ends or tag_ends(html)
+            end = ends[1][bisect_left(ends[0], token.start(6))]
+            if end >= 0:
+                attributes, at = html[token.start(6):end], end + 1
+        if tag in SKIPPED and not closing:
+            if tag != "svg" or not attributes.endswith("/"):
+                end = SKIPPED[tag].search(html, at)
+                at = end.end() if end else len(html)
+            continue
         if tag in INLINE:
             in_link = not closing if tag == "a" else in_link
             continue
@@ -124,7 +150,6 @@ def parse_page(html: str) -> tuple[list[list], list[tuple[int, str]]]:
                 break
         if tag in EMPTY:
             continue
-        attributes = token[4] or token[7] or ""
         words, hidden = set(), False
         for name, value in ATTRIBUTE.findall(attributes):
             name = name.lower()

@@ -67,3 +67,14 @@ def test_only_hidden_elements_are_furniture():
         assert main_text(f"<div {shown}><p>Text</p></div>", None) == "Text"
     for hidden in ["hidden", "id=a hidden=''", "style='color: red; display : none'", 'STYLE="display:none"']:
         assert main_text(f"<div {hidden}><p>Text</p></div><p>More</p>", None) == "More"
+
+
+def test_skipped_elements_and_long_values_end_where_they_should():
+    for html in ["<svg-icon></svg-icon>a<p>b</p>", "<svg width='1'/>a<p>b</p>", "<svg><path d='M0'/>x</svg>a<p>b</p>",
+                 f"<div title='{'x > y ' * 2000}'>a<p>b</p></div>", f"<iframe srcdoc='<p>{'x' * 6000}</iframe>'>c</iframe>a<p>b</p>"]:
+        assert main_text(html, None) == "a b"
+
+
+def test_long_values_take_linear_time():
+    for html in ["<a x=\">\" " * 50000, f"<a x='{'y' * 6000}>' " * 500, "<a x='" + "\">" * 100000]:
+        parse_page(html)
