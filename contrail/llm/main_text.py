@@ -141,10 +141,10 @@ def parse_page(html: str) -> tuple[list[list], list[tuple[int, str]]]:
             if depth:
                 del stack[depth:]
             continue
-        ends = CLOSES.get(tag, ())
+        closed = CLOSES.get(tag, ())
         for depth in range(len(stack) - 1, 0, -1):
             open_ = nodes[stack[depth]][ROOT]
-            if open_ in ends:
+            if open_ in closed:
                 del stack[depth:]
             elif open_ in BOUNDS:
                 break

@@ -36,3 +36,21 @@ def test_quotas_keep_sizes():
         flow = lambda m: sum(m[a][b] for a in range(3)) - sum(m[b])
         assert flow(moves) + flow(fill) == 0 and sum(fill[b]) <= free[b]
     assert sum(map(sum, moves)) == 5
+
+
+def test_layout_of_the_input_changes_nothing(spark):
+    rows = [(i, f"text {i // 2 if i < 400 else i}") for i in range(1000)] + [(2000 + i, "x" * 20000) for i in range(3)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    places = lambda d: sorted((r.doc_id, r.shard, r.slot) for r in assign_shards(d, "text").select("doc_id", "shard", "slot").collect())
+    first = places(df.repartition(2))
+    assert first == places(df.repartition(7, "text")) == places(df.orderBy("text"))
+
+
+def test_equals_a_plain_count_of_cut_groups(spark):
+    """No shard boundary cuts a group that would fit, beyond what equal sizes force."""
+    rows = [(i, f"group {i % 50}") for i in range(1000)] + [(1000 + i, f"single {i}") for i in range(600)]
+    got = assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), "text", 8).collect()
+    shards = defaultdict(set)
+    for r in got:
+        shards[r.text].add(r.shard)
+    assert sum(len(s) > 1 for s in shards.values()) == 0
