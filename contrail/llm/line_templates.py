@@ -7,8 +7,8 @@ one of them open, so that lines which differ in one place only are one template.
 (After He, Zhu, Zheng and Lyu, "Drain", 2017.)
 
 A template that recurs across documents is boilerplate and its lines are dropped.
-Copies of a document, exact or near, are no evidence for that. Equal texts are
-parsed once. Of every text a sample of its runs of three words is kept, and of the
+Copies of a document, exact or near, are no evidence for that. Equal texts
+count once. Of every text a sample of its runs of three words is kept, and of the
 texts that hold a template, those that have most of their sample outside that line
 from the same earlier text count as one. Other boilerplate in a text does not make
 it a copy as long as most of its words are its own.
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.expressions import let, words_of
+from contrail.llm.expressions import SPACE, let
 from contrail.session import cut_lineage, small_side
 from contrail.sources.tables import table_path
 
@@ -29,16 +29,14 @@ SEGMENTS = 4
 # Tokens that do not vary: lines with fewer recur by chance and need more evidence.
 FEWEST_TOKENS = 4
 # From so many tokens on, a template may leave one segment open.
-OPEN_FROM = 12
+OPEN_FROM = 8
 
 # Unrelated texts that a template must recur in; for short lines, this number divided by their tokens.
 FEWEST_TEXTS = 5
 SHORT_TEXTS = 100
 
-# Runs of words sampled of a text at most, of a line at most, and the words of a line for each.
-TEXT_SAMPLE = 32
-LINE_SAMPLE = 8
-SAMPLE_WORDS = 8
+# Words of a line for each of its runs that is sampled.
+SAMPLE_WORDS = 16
 
 VARIABLE = "<*>"
 
@@ -46,6 +44,19 @@ VARIABLE = "<*>"
 UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
+def _tokens(line: Column) -> Column:
+    """The words of a line, those with a digit masked.
+
+    Patterns are tried where a line may match them: letters of unspaced scripts take
+    three bytes or more, and most lines have single spaces only.
+    """
+    line = F.when((F.octet_length(line) > 1.3 * F.length(line)) & line.rlike(UNSPACED),
+                  F.regexp_replace(line, UNSPACED + "{1,2}", " $0 ")).otherwise(line)
+    line = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", VARIABLE)).otherwise(line)
+    line = F.when(line.rlike(r"[\x09-\x0D]|\x20\x20"), F.regexp_replace(line, SPACE + "+", " ")).otherwise(line)
+    return F.split(F.trim(line), " ")
+
+
 def parse_line(line: Column) -> Column:
     """The templates that a line fits, as ``keys``, and a sample of its runs of three words, as ``runs``.
 
@@ -53,9 +64,6 @@ def parse_line(line: Column) -> Column:
     lines do not have. ``fixed`` counts the tokens that do not vary. A line of
     numbers and signs only fits no template.
     """
-    line = F.when(line.rlike(UNSPACED), F.regexp_replace(line, UNSPACED + "{1,2}", " $0 ")).otherwise(line)
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", VARIABLE)).otherwise(line)
-
     def keys(tokens: Column) -> Column:
         n = F.size(tokens)
         width = F.ceil((n - LEADING) / SEGMENTS).cast("int")
@@ -67,16 +75,17 @@ def parse_line(line: Column) -> Column:
         opened = let(parts, lambda p: let(F.struct(joint(p).alias("all"), path.alias("path")), lambda s: F.transform(
             p, lambda x, k: F.xxhash64(s["path"], s["all"].bitwiseXOR(x), k))))
         closed = F.array(F.xxhash64(n, tokens))
-        fixed = F.size(F.filter(tokens, lambda t: t != VARIABLE))
+        fixed = F.when(F.array_contains(tokens, VARIABLE), F.size(F.array_remove(tokens, VARIABLE))).otherwise(n)
         found = (F.when(fixed >= FEWEST_TOKENS, F.concat(closed, F.coalesce(opened, F.array().cast("array<bigint>"))))
                  .when(F.exists(tokens, lambda t: t.rlike(r"\p{L}")), closed))
         # The lowest hashes: copies of a line have nearly the same ones.
         runs = F.sort_array(F.transform(F.slice(tokens, 1, F.greatest(n - 2, F.lit(1))), lambda t, i: F.xxhash64(
             t, F.get(tokens, i + 1), F.get(tokens, i + 2))))
-        some = F.slice(runs, 1, F.least(F.ceil(n / SAMPLE_WORDS).cast("int"), F.lit(LINE_SAMPLE)))
+        some = F.when(tokens[0] != "", F.slice(runs, 1, F.ceil(n / SAMPLE_WORDS).cast("int"))).otherwise(
+            F.array().cast("array<bigint>"))
         return F.struct(found.alias("keys"), fixed.alias("fixed"), some.alias("runs"))
 
-    return let(words_of(masked), keys)
+    return let(_tokens(line), keys)
 
 
 def _text_key(text: Column) -> Column:
@@ -92,7 +101,7 @@ def _in_several(rows: DataFrame, value: str) -> DataFrame:
 
 def _first_holders(texts: DataFrame) -> DataFrame:
     """For every text, the first text that holds each of its sampled runs, and the run's line; in order."""
-    runs = cut_lineage(texts.select("key", F.explode("runs").alias("x")).select("key", "x.run", "x.at"))
+    runs = cut_lineage(texts.select("key", F.explode("runs").alias("x")).select("key", "x.run", "x.at").distinct())
     known = runs.join(small_side(cut_lineage(_in_several(runs, "run"))), "run", "left")
     return known.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(
         F.coalesce("first", "key.h").alias("first"), "at"))).alias("holders"))
@@ -108,18 +117,16 @@ def boilerplate_lines(docs: DataFrame, text: str = "text", fewest: int = FEWEST_
     whole = F.col(text).cast("string")
     lines = F.filter(F.transform(F.split(whole, "\n"), lambda line, i: F.struct(i.alias("at"), parse_line(line).alias("line"))),
                      lambda x: F.size(x["line"]["runs"]) > 0)
-    runs = F.flatten(F.transform("lines", lambda x: F.transform(x["line"]["runs"], lambda r: F.struct(
-        r.alias("run"), x["at"].alias("at")))))
-    texts = cut_lineage(
-        docs.where(whole != "").select(_text_key(whole).alias("key"), lines.alias("lines"))
-        .groupBy("key").agg(F.first("lines").alias("lines"))
-        .select("key", F.slice(F.sort_array(runs), 1, TEXT_SAMPLE).alias("runs"), F.transform(
-            F.filter("lines", lambda x: x["line"]["keys"].isNotNull()),
-            lambda x: F.struct(x["at"].alias("at"), x["line"]["fixed"].alias("fixed"), x["line"]["keys"].alias("keys"))).alias("lines")))
+    parsed = let(lines, lambda found: F.struct(
+        F.flatten(F.transform(found, lambda x: F.transform(x["line"]["runs"], lambda r: F.struct(
+            r.alias("run"), x["at"].alias("at"))))).alias("runs"),
+        F.transform(F.filter(found, lambda x: x["line"]["keys"].isNotNull()), lambda x: F.struct(
+            x["at"].alias("at"), x["line"]["fixed"].alias("fixed"), x["line"]["keys"].alias("keys"))).alias("lines")))
+    texts = cut_lineage(docs.where(whole != "").select(_text_key(whole).alias("key"), parsed.alias("x")).select("key", "x.*"))
 
     places = texts.select("key", F.explode("lines").alias("x")).select(
         "key", "x.at", "x.fixed", F.explode("x.keys").alias("template"))
-    places = cut_lineage(places.join(small_side(cut_lineage(_in_several(places, "template"))).select("template"), "template"))
+    places = cut_lineage(places.join(small_side(cut_lineage(_in_several(places, "template"))).select("template"), "template").distinct())
     told = places.join(_first_holders(texts.join(places.select("key").distinct(), "key", "left_semi")), "key")
     outside = F.filter("holders", lambda x: x["at"] != F.col("at"))
     # A text is the last holder of its own runs: the middle one is itself unless most are from earlier texts.
