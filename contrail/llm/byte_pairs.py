@@ -203,12 +203,13 @@ def ranks_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
-def encode_texts(df: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:
-    """Add ``token_ids`` (array of int) for the whole of each text; NULL texts have none."""
+def encode_texts(df: DataFrame, text: str = "text", path: str | None = None,
+                 keep: list[str] | None = None) -> DataFrame:
+    """Add ``token_ids`` (array of int) for the whole of each text to the columns ``keep`` (all); NULL texts have none."""
     where = path or ranks_path()
     field = T.StructField("token_ids", T.ArrayType(T.IntegerType()))
     return map_texts(df, text, [field], lambda texts: {
-        "token_ids": [encoder(where).encode(t) for t in texts.to_pylist()]})
+        "token_ids": [encoder(where).encode(t) for t in texts.to_pylist()]}, keep)
 
 
 def decode_ids(df: DataFrame, ids: str = "token_ids", path: str | None = None) -> DataFrame:

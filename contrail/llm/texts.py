@@ -7,6 +7,7 @@ cut, so a slice is as long as its longest text at least). NULL texts are empty.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,6 +30,14 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: Spark keeps Python workers, and what they hold, for later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def map_texts(df: DataFrame, text: str, fields: list[T.StructField],
               work: Callable[[pa.Array], dict[str, object]],
               keep: list[str] | None = None, slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -59,6 +68,7 @@ def map_texts(df: DataFrame, text: str, fields: list[T.StructField],
                 columns += [pa.array(made[f.name], arrow.field(f.name).type) for f in fields]
                 yield pa.RecordBatch.from_arrays(
                     [c.cast(a.type) for c, a in zip(columns, arrow)], schema=arrow)
+        give_back_memory()
 
     return source.mapInArrow(run, schema)
 
