@@ -46,7 +46,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, with where it comes from."""
-    return encode_texts(docs).select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
+    tokens = encode_texts(docs, keep=["doc_id", "lang", "source"])
+    return tokens.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
 
 
 STAGES = [
