@@ -35,8 +35,8 @@ OPEN_FROM = 8
 FEWEST_TEXTS = 5
 SHORT_TEXTS = 100
 
-# Words of a line for each of its runs that is sampled.
-SAMPLE_WORDS = 16
+# Of the runs of three words, one in so many is sampled, by its first word.
+SAMPLE_WORDS = 12
 
 VARIABLE = "<*>"
 
@@ -78,11 +78,9 @@ def parse_line(line: Column) -> Column:
         fixed = F.when(F.array_contains(tokens, VARIABLE), F.size(F.array_remove(tokens, VARIABLE))).otherwise(n)
         found = (F.when(fixed >= FEWEST_TOKENS, F.concat(closed, F.coalesce(opened, F.array().cast("array<bigint>"))))
                  .when(F.exists(tokens, lambda t: t.rlike(r"\p{L}")), closed))
-        # The lowest hashes: copies of a line have nearly the same ones.
-        runs = F.sort_array(F.transform(F.slice(tokens, 1, F.greatest(n - 2, F.lit(1))), lambda t, i: F.xxhash64(
-            t, F.get(tokens, i + 1), F.get(tokens, i + 2))))
-        some = F.when(tokens[0] != "", F.slice(runs, 1, F.ceil(n / SAMPLE_WORDS).cast("int"))).otherwise(
-            F.array().cast("array<bigint>"))
+        # The first word decides whether a run is in the sample, so copies of a line have nearly the same ones.
+        some = F.array_compact(F.transform(tokens, lambda t, i: F.when(
+            F.xxhash64(t) % SAMPLE_WORDS == 0, F.xxhash64(t, F.get(tokens, i + 1), F.get(tokens, i + 2)))))
         return F.struct(found.alias("keys"), fixed.alias("fixed"), some.alias("runs"))
 
     return let(_tokens(line), keys)
@@ -116,7 +114,7 @@ def boilerplate_lines(docs: DataFrame, text: str = "text", fewest: int = FEWEST_
     """For every text with boilerplate: its ``key`` and the numbers of the lines to drop (from 0)."""
     whole = F.col(text).cast("string")
     lines = F.filter(F.transform(F.split(whole, "\n"), lambda line, i: F.struct(i.alias("at"), parse_line(line).alias("line"))),
-                     lambda x: F.size(x["line"]["runs"]) > 0)
+                     lambda x: x["line"]["keys"].isNotNull() | (F.size(x["line"]["runs"]) > 0))
     parsed = let(lines, lambda found: F.struct(
         F.flatten(F.transform(found, lambda x: F.transform(x["line"]["runs"], lambda r: F.struct(
             r.alias("run"), x["at"].alias("at"))))).alias("runs"),
