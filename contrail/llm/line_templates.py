@@ -125,10 +125,12 @@ def boilerplate_lines(docs: DataFrame, text: str = "text", fewest: int = FEWEST_
     places = texts.select("key", F.explode("lines").alias("x")).select(
         "key", "x.at", "x.fixed", F.explode("x.keys").alias("template"))
     places = cut_lineage(places.join(small_side(cut_lineage(_in_several(places, "template"))).select("template"), "template").distinct())
-    told = places.join(_first_holders(texts.join(places.select("key").distinct(), "key", "left_semi")), "key")
+    lines = places.groupBy("key", "at").agg(F.first("fixed").alias("fixed"), F.collect_list("template").alias("templates"))
+    told = lines.join(_first_holders(texts.join(places.select("key").distinct(), "key", "left_semi")), "key")
     outside = F.filter("holders", lambda x: x["at"] != F.col("at"))
     # A text is the last holder of its own runs: the middle one is itself unless most are from earlier texts.
-    unrelated = told.select("template", "fixed", let(outside, lambda o: F.get(o, F.floor(F.size(o) / 2).cast("int"))["first"]).alias("same"))
+    same = let(outside, lambda o: F.get(o, F.floor(F.size(o) / 2).cast("int"))["first"])
+    unrelated = told.select("fixed", same.alias("same"), F.explode("templates").alias("template"))
     common = (unrelated.groupBy("template", "same").agg(F.min("fixed").alias("fixed"))
               .groupBy("template").agg(F.count("*").alias("n"), F.min("fixed").alias("fixed"))
               .where(F.col("n") >= _texts_needed(F.col("fixed"), fewest)).select("template"))
