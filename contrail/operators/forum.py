@@ -140,3 +140,23 @@ def text_corpus(posts: DataFrame, comments: DataFrame) -> DataFrame:
         .otherwise(F.concat_ws(" ", "title", "content"))
     texts = comments.select("content").unionByName(posts.select(post_text.alias("content")))
     return texts.filter(F.col("content").isNotNull()).distinct()
+
+
+def version_history(snapshots: DataFrame, key: str = "id", order: str = "run_date") -> DataFrame:
+    """One row per version of every post: a snapshot that differs from the one before it starts one.
+
+    ``valid_to`` is the start of the next version (NULL for the last), and
+    ``score_gained`` and ``comments_gained`` compare with the version before.
+    Snapshots that were delivered again count once.
+    """
+    rest = [c for c in snapshots.columns if c not in (key, order)]
+    state = F.struct(*rest)
+    once = snapshots.groupBy(key, order).agg(F.min(state).alias("s"))
+    by_date = Window.partitionBy(key).orderBy(order)
+    before = F.lag("s").over(by_date)
+    changed = once.withColumn("_new", before.isNull() | ~before.eqNullSafe(F.col("s"))).where("_new")
+    gained = lambda c: (F.col(f"s.{c}").cast("bigint") - F.lag(f"s.{c}").over(by_date))
+    return changed.select(
+        key, F.col(order).alias("valid_from"), F.lead(order).over(by_date).alias("valid_to"),
+        *[F.col(f"s.{c}").alias(c) for c in rest],
+        gained("score").alias("score_gained"), gained("commentCount").alias("comments_gained"))
