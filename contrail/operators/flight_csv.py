@@ -1,4 +1,4 @@
-"""Landing raw flight CSV files, held as one row per line, as canonical flights.
+"""Landing raw flight CSV files, from a folder or a table of their lines, as canonical flights.
 
 Lines of all source layouts are read in one pass: each file's header says where
 a column stands, and that small table of positions joins the data lines.
@@ -6,30 +6,47 @@ a column stands, and that small table of positions joins the data lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions.columns import assemble_date, null_if_nan, parse_iso_date, safe_cast
 from contrail.operators.flights import DATE_PARTS, RENAMES
 from contrail.schemas import CANONICAL_FLIGHTS
-from contrail.session import small_side
+from contrail.session import cut_lineage, small_side
 
 LINES = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
                       T.StructField("line", T.StringType())])
 
-# A comma outside double quotes has an even number of them after it.
-FIELD_BREAK = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field behind a comma. The repeats never give back, so long lines need no deep stack.
+FIELD = r',([^",]*+(?:"[^"]*+"[^",]*+)*+)'
 MISSING = ("", "NA")
 
 SOURCES = {f.name: [f.name, *(old for old, new in RENAMES.items() if new == f.name)] for f in CANONICAL_FLIGHTS}
 SOURCES |= {part: [part] for part in DATE_PARTS}
 
 
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all CSV files under ``folder``, with the file's path below it and the line's number from 1.
+
+    Large files are read in blocks by several tasks. Lines are counted per block,
+    and the counts of the blocks before it number a block's lines.
+    """
+    name = F.substring_index(F.col("_metadata.file_path"), "/" + folder.rstrip("/").rsplit("/", 1)[-1] + "/", -1)
+    raw = (spark.read.option("recursiveFileLookup", True).text(folder)
+           .select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+                   F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")))
+    blocks = raw.groupBy("file_name", "block").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("file_name", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return raw.join(small_side(cut_lineage(starts)), ["file_name", "block"]).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
 def _fields(line: Column) -> Column:
     """The fields of a CSV line; a quoted field loses its quotes, and doubled ones become single."""
     inner = lambda x: F.replace(F.regexp_replace(x, '^"|"$', ""), F.lit('""'), F.lit('"'))
-    return F.transform(F.split(line, FIELD_BREAK, -1), lambda x: F.when(x.startswith('"'), inner(x)).otherwise(x))
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1)), lambda x: F.when(x.startswith('"'), inner(x)).otherwise(x))
 
 
 def _parsed(lines: DataFrame) -> DataFrame:

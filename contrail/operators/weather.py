@@ -230,6 +230,57 @@ def join_flight_weather(flights: DataFrame, origins: DataFrame, hourly: DataFram
     return joined.select(*out, *extras)
 
 
+DEPARTURE_COLUMNS = ("Date", "UniqueCarrier", "FlightNum", "Origin", "Dest", "CRSDepTime", "Cancelled",
+                     "CancellationCode", "WeatherDelay")
+DEPARTURE_MEASURES = ("temperature_2m", "wind_speed_10m", "precipitation", "rain", "snowfall")
+
+
+def planned_departure(date: F.Column, hhmm: F.Column) -> F.Column:
+    """The local moment of a date and a clock time HHMM (2400: the next midnight); NULL if there is no such time."""
+    valid = hhmm.between(0, 2400) & (hhmm % 100 < 60)
+    minutes = F.when(valid, F.floor(hhmm / 100) * 60 + hhmm % 100)
+    return F.timestamp_add("MINUTE", minutes, date.cast("timestamp_ntz"))
+
+
+def to_utc(local: F.Column, zone: F.Column) -> F.Column:
+    """A local moment in UTC; without a zone it counts as UTC.
+
+    A local time that a clock change skips or repeats uses the offset in force before the change.
+    """
+    return F.convert_timezone(F.coalesce(zone, F.lit("UTC")), F.lit("UTC"), local)
+
+
+def nearest_hour(moment: F.Column) -> F.Column:
+    """The nearest full hour, half hours rounded up: 23:45 gives the next day's 00:00."""
+    later = F.timestamp_add("MINUTE", F.lit(30), moment)
+    return F.timestamp_add("SECOND", -(F.minute(later) * 60 + F.second(later)), later)
+
+
+def join_weather_at_departure(flights: DataFrame, origins: DataFrame, zones: DataFrame, hourly: DataFrame,
+                              digits: int = COORDINATE_DIGITS) -> DataFrame:
+    """Every flight with the weather of its real departure hour in UTC.
+
+    ``zones`` holds one zone per Origin. ``matched`` says whether there is a weather
+    row for the origin and hour; without one the measures are NULL.
+    """
+    places = origins.join(small_side(zones), "Origin", "full").select(
+        "Origin", "zone", F.round("latitude", digits).alias("_rlat"), F.round("longitude", digits).alias("_rlon"))
+    moment = to_utc(planned_departure(F.col("Date"), F.col("CRSDepTime")), F.col("zone"))
+    f = (flights.select(*DEPARTURE_COLUMNS).join(small_side(places), "Origin", "left")
+         .withColumn("departure_hour", nearest_hour(moment)))
+    w = weather_by_key(hourly, digits).select(
+        F.timestamp_add("HOUR", F.col("w_hour"), F.make_date("w_year", "w_month", "w_day").cast("timestamp_ntz")).alias("w_time"),
+        "w_rlat", "w_rlon", "w", F.lit(0).cast("long").alias("w_spread"))
+    # Flights without an hour or a place match nothing; a hash of the row spreads them over the tasks.
+    matchable = F.col("departure_hour").isNotNull() & F.col("_rlat").isNotNull() & F.col("_rlon").isNotNull()
+    f = f.withColumn("_spread", F.when(matchable, F.lit(0).cast("long")).otherwise(
+        F.xxhash64(*DEPARTURE_COLUMNS).bitwiseOR(F.lit(1))))
+    joined = f.join(w, (f["departure_hour"] == w["w_time"]) & (f["_rlat"] == w["w_rlat"])
+                    & (f["_rlon"] == w["w_rlon"]) & (f["_spread"] == w["w_spread"]), "left")
+    return joined.select(*DEPARTURE_COLUMNS, "departure_hour", F.col("w").isNotNull().alias("matched"),
+                         *[F.col(f"w.{m}").alias(m) for m in DEPARTURE_MEASURES])
+
+
 def match_rate(flight_weather: DataFrame) -> DataFrame:
     """Flights and weather-matched flights per (Year, Month), with the matched share."""
     return (flight_weather.filter(F.col("Year").isNotNull() & F.col("Month").isNotNull())

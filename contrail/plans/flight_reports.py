@@ -40,11 +40,15 @@ def build_flights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_flight_csv_job(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str) -> DataFrame:
-    """Land a table of raw CSV lines as flights, overwriting; malformed lines go to ``quarantine_path``.
+    """Land raw CSV lines as flights, overwriting; malformed lines go to ``quarantine_path``.
 
-    Returns the landed flights, read back.
+    The input is a folder of CSV files, or a Parquet table of their lines where its
+    name ends in ``.parquet``. Returns the landed flights, read back.
     """
-    lines = spark.read.schema(flight_csv.LINES).parquet(input_path)
+    if input_path.rstrip("/").endswith(".parquet"):
+        lines = spark.read.schema(flight_csv.LINES).parquet(input_path)
+    else:
+        lines = flight_csv.numbered_lines(spark, input_path)
     write_parquet(flight_csv.malformed_lines(lines), quarantine_path)
     write_parquet(flight_csv.landed_flights(lines), output_path)
     return spark.read.parquet(output_path)

@@ -9,7 +9,7 @@ from contrail.operators import flights as fl
 from contrail.operators import weather as wx
 from contrail.session import scratch_path
 from contrail.sources.files import write_parquet
-from contrail.sources.tables import read_table
+from contrail.sources.tables import read_table, table_path
 
 
 def coordinates_table(spark: SparkSession, root: str) -> DataFrame:
@@ -110,6 +110,20 @@ def build_flight_weather(spark: SparkSession, root: str) -> DataFrame:
     return build_flight_weather_job(spark, root, scratch_path(spark, "flight_weather"))
 
 
+def flight_weather_at_departure_job(spark: SparkSession, input_root: str, output_path: str) -> DataFrame:
+    """Join flights to the weather of their real departure hour (UTC) and write the table, overwriting."""
+    origins = wx.origin_lookup(read_table(spark, input_root, "coordinates"), read_table(spark, input_root, "airports"))
+    zones = spark.read.schema("Origin string, zone string").parquet(table_path(input_root, "airport_zones"))
+    zones = zones.where("zone is not null").groupBy("Origin").agg(F.min("zone").alias("zone"))
+    hourly = wx.hourly_rows(read_table(spark, input_root, "weather_payloads"))
+    write_parquet(wx.join_weather_at_departure(fl.canonical_flights(spark, input_root), origins, zones, hourly), output_path)
+    return spark.read.parquet(output_path)
+
+
+def flight_weather_at_departure(spark: SparkSession, root: str) -> DataFrame:
+    return flight_weather_at_departure_job(spark, root, scratch_path(spark, "departure_weather"))
+
+
 def weather_match_rate(spark: SparkSession, root: str) -> DataFrame:
     return wx.match_rate(flight_weather_table(spark, root))
 

@@ -60,3 +60,32 @@ def test_threads_with_circles_and_missing_parents(spark):
     assert got["a"] == (None, None, 2, None) and got["lost"] == (None, None, 1, None)
     assert got["below"] == got["what"] == (None, None, 0, None)
     assert comment_threads(df.limit(0)).count() == 0
+
+
+def test_a_folder_of_files_lands_with_line_numbers(spark, tmp_path):
+    """Files are cut into small blocks here, so that several tasks read each of them."""
+    folder = tmp_path / "flights"
+    (folder / "more").mkdir(parents=True)
+    lines = ["FL_DATE,OP_CARRIER,ORIGIN"] + [f"2018-01-{i % 28 + 1:02d},C{i},XYZ" for i in range(3000)]
+    lines[100] = "cut short"
+    (folder / "a.csv").write_text("\n".join(lines) + "\n")
+    (folder / "more" / "b.csv").write_text("\r\n".join(lines[:50]))
+    (folder / "more" / "empty.csv").write_text("")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        landed = land_flight_csv_job(spark, str(folder), f"{tmp_path}/out", f"{tmp_path}/malformed")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    got = {(r.file_name, r.line_no): r.UniqueCarrier for r in landed.collect()}
+    assert got == {("a.csv", i + 1): f"C{i - 1}" for i in range(1, 3001) if i != 100} | {
+        ("more/b.csv", i + 1): f"C{i - 1}" for i in range(1, 50)}
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/malformed").collect()] == [("a.csv", 101, "cut short")]
+
+
+def test_very_long_lines_are_set_aside(spark):
+    wide, quotes = ",".join(['"a,b"'] * 200_000), '"' + '""' * 300_000 + '"'
+    rows = [("x.csv", 1, "FL_DATE,ORIGIN"), ("x.csv", 2, wide), ("x.csv", 3, quotes), ("x.csv", 4, f"2018-01-01,{quotes}")]
+    lines = spark.createDataFrame(rows, LINES)
+    assert {r.line_no for r in malformed_lines(lines).collect()} == {2, 3}
+    assert [len(r.Origin) for r in landed_flights(lines).collect()] == [300_000]

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 
+from contrail.operators.weather import join_weather_at_departure
 from contrail.functions.columns import departure_hour
 from contrail.operators import weather as wx
 from contrail.plans import flight_reports as fr
@@ -50,3 +53,33 @@ def test_flight_weather_join_is_an_equi_join(spark, small):
     plan = _plan(wj.flight_weather_table(spark, small))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_departure_hour_in_utc(spark):
+    """Made-up flights around both clock changes of a zone, midnight and odd clock times."""
+    day = datetime.date
+    cases = [("NYC", day(2023, 7, 1), 1215, "2023-07-01 16:00"), ("NYC", day(2023, 7, 1), 2045, "2023-07-02 01:00"),
+             ("NYC", day(2023, 3, 12), 230, "2023-03-12 08:00"), ("NYC", day(2023, 3, 12), 315, "2023-03-12 07:00"),
+             ("NYC", day(2023, 11, 5), 115, "2023-11-05 05:00"), ("NYC", day(2023, 11, 5), 215, "2023-11-05 07:00"),
+             ("NYC", day(2023, 12, 31), 2400, "2024-01-01 05:00"), ("NOZONE", day(2023, 7, 1), 2345, "2023-07-02 00:00"),
+             ("DEL", day(2023, 7, 1), 600, "2023-07-01 01:00"), ("NYC", day(2023, 7, 1), 1261, None),
+             ("NYC", day(2023, 7, 1), 2401, None), ("NYC", day(2023, 7, 1), None, None), ("NYC", None, 900, None)]
+    flights = spark.createDataFrame(
+        [(d, "AA", i, o, "X", t, 0.0, None, None) for i, (o, d, t, _) in enumerate(cases)] * 2,
+        "Date date, UniqueCarrier string, FlightNum int, Origin string, Dest string, CRSDepTime long, Cancelled double, "
+        "CancellationCode string, WeatherDelay double")
+    origins = spark.createDataFrame([("NYC", 40.6, -73.8), ("DEL", 28.6, 77.1)], "Origin string, latitude double, longitude double")
+    zones = spark.createDataFrame([("NYC", "America/New_York"), ("DEL", "Asia/Kolkata")], "Origin string, zone string")
+    hourly = spark.sql("""SELECT timestamp_ntz'2023-07-02 01:00' AS time, 40.6D AS latitude_deg, -73.8D AS longitude_deg, 7D AS temperature_2m,
+        NULL::double AS wind_speed_10m, 0D AS precipitation, 0D AS rain, 0D AS snowfall, 0D AS visibility""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = join_weather_at_departure(flights, origins, zones, hourly).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert len(got) == 2 * len(cases)
+    for r in got:
+        expected = cases[r.FlightNum][3]
+        assert (r.departure_hour and r.departure_hour.strftime("%Y-%m-%d %H:%M")) == expected, cases[r.FlightNum]
+        assert r.matched == (r.FlightNum == 1) and r.temperature_2m == (7 if r.matched else None)
