@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -305,27 +307,113 @@ def _active():
     return SparkSession.getActiveSession()
 
 
+def grouped_roc_auc(scored: DataFrame, groups: list[str], label: str, score: str = "prob_1") -> DataFrame:
+    """Area under the ROC curve per group, ties counting half; NULL where a group has one class only.
+
+    It is the share of (positive, negative) pairs in the right order. Negatives are
+    counted per distinct score, and summed up over slices of the score range first,
+    so no task holds all scores of a group.
+    """
+    positive = F.col(label) == 1
+    counts = (scored.groupBy(*groups, F.col(score).alias("_s"), F.floor(F.col(score) * 1000).alias("_slice"))
+              .agg(F.count_if(positive).alias("_p"), F.count_if(~positive).alias("_n")))
+    slices = counts.groupBy(*groups, "_slice").agg(F.sum("_n").alias("_sn"))
+    below = lambda n, keys, order: F.coalesce(F.sum(n).over(
+        Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    slices = slices.select(*groups, "_slice", below("_sn", groups, "_slice").alias("_before"))
+    won = F.col("_p") * (F.col("_before") + below("_n", [*groups, "_slice"], "_s") + F.col("_n") / 2)
+    won = counts.join(slices, [*groups, "_slice"]).select(*groups, "_p", "_n", won.alias("_won"))
+    pairs = F.sum("_p") * F.sum("_n")
+    return won.groupBy(*groups).agg(F.when(pairs > 0, F.sum("_won") / pairs).alias("roc_auc"))
+
+
+def forecast_by_month(scored: DataFrame, label: str) -> DataFrame:
+    """Flights, outcomes and forecasts per month of scored rows."""
+    months = scored.groupBy("Year", "Month").agg(
+        F.count("*").alias("flights"), F.count_if(F.col(label) == 1).alias("cancelled"),
+        F.count_if(F.col("prediction") == 1).alias("predicted"), F.sum("prob_1").alias("expected"))
+    return months.join(grouped_roc_auc(scored, ["Year", "Month"], label), ["Year", "Month"], "left")
+
+
+@dataclass(frozen=True)
+class FlatTree:
+    """A fitted tree as lists by node: the feature it splits on (-1 for a leaf), threshold, children, class-1 share."""
+    feature: list[int]
+    threshold: list[float]
+    left: list[int]
+    right: list[int]
+    share: list[float]
+
+    @classmethod
+    def of(cls, root) -> FlatTree:
+        tree, waiting = cls([], [], [], [], []), [(root, None, 0)]
+        while waiting:
+            node, side, parent = waiting.pop()
+            if side is not None:
+                side[parent] = len(tree.feature)
+            leaf = node.subtreeDepth() == 0
+            stats = list(node.impurityStats().stats()) if leaf else []
+            tree.feature.append(-1 if leaf else node.split().featureIndex())
+            tree.threshold.append(0.0 if leaf else node.split().threshold())
+            tree.share.append(stats[1] / sum(stats) if len(stats) > 1 else 0.0)
+            tree.left.append(-1)
+            tree.right.append(-1)
+            if not leaf:
+                here = len(tree.feature) - 1
+                waiting += [(node.leftChild(), tree.left, here), (node.rightChild(), tree.right, here)]
+        return tree
+
+    def steps(self, x: np.ndarray, free: int, grid: np.ndarray) -> np.ndarray:
+        """The sum over all rows of the class-1 share at each grid value of the feature ``free``.
+
+        At a split on that feature, all rows go both ways, each for its part of the
+        grid; so a row is followed once, however many values the grid has.
+        """
+        out = np.zeros(len(grid) + 1)
+        waiting = [(0, np.arange(len(x)), 0, len(grid))]
+        while waiting:
+            node, rows, low, high = waiting.pop()
+            if not len(rows) or low >= high:
+                continue
+            f = self.feature[node]
+            if f < 0:
+                out[low] += len(rows) * self.share[node]
+                out[high] -= len(rows) * self.share[node]
+            elif f == free:
+                cut = int(np.searchsorted(grid, self.threshold[node], side="right"))
+                waiting += [(self.left[node], rows, low, min(high, cut)), (self.right[node], rows, max(low, cut), high)]
+            else:
+                goes_left = x[rows, f] <= self.threshold[node]
+                waiting += [(self.left[node], rows[goes_left], low, high), (self.right[node], rows[~goes_left], low, high)]
+        return np.cumsum(out)[:-1]
+
+
 def partial_dependence(model: PipelineModel, train: DataFrame, features: list[str],
                        percentiles=tuple(p / 100 for p in range(5, 100, 5))) -> DataFrame:
     """Mean class-1 probability with one feature forced to each grid value.
 
-    The grid per feature is the distinct exact percentiles of that feature
-    over the training rows; every training row is scored once per grid value.
+    The grid per feature is the distinct exact percentiles of that feature over the
+    training rows. Each row walks each tree once per feature, with that feature left
+    free, which gives its probability at all grid values together.
     """
+    fitted = model.stages[-1]
+    # Trees of a forest have equal weights.
+    trees = [FlatTree.of(t._java_obj.rootNode()) for t in getattr(fitted, "trees", [fitted])]
     qs = train.agg(*[F.percentile(F.col(f), list(percentiles)).alias(f) for f in features]).first()
-    parts = []
-    base = train.select(*features)
-    for f in features:
-        grid = sorted(set(float(v) for v in qs[f]))
-        forced = base.withColumn(f, F.explode(F.array(*[F.lit(v) for v in grid])))
-        scored = score(model, forced.withColumn("_grid", F.col(f)))
-        parts.append(scored.groupBy("_grid").agg(F.avg("prob_1").alias("mean_probability"))
-                     .select(F.lit(f).alias("feature"), F.col("_grid").alias("grid_value"),
-                             "mean_probability"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    grids = [np.array(sorted({float(v) for v in qs[f] or []})) for f in features]
+
+    def work(batches):
+        for batch in batches:
+            x = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], axis=1)
+            made = [sum(t.steps(x, i, grid) for t in trees) / len(trees) for i, grid in enumerate(grids)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([features[i] for i, g in enumerate(grids) for _ in g], pa.string()),
+                 pa.array(np.concatenate(grids)), pa.array(np.concatenate(made)),
+                 pa.array(np.full(sum(map(len, grids)), len(x)))], ["feature", "grid_value", "total", "n"])
+
+    sums = train.select(*[F.col(f).cast("double").alias(f) for f in features]).mapInArrow(
+        work, "feature string, grid_value double, total double, n bigint")
+    return sums.groupBy("feature", "grid_value").agg((F.sum("total") / F.sum("n")).alias("mean_probability"))
 
 
 _SPLIT = re.compile(r"^\s*(If|Else) \(feature (\d+) (<=|>) ([^)]+)\)\s*$")

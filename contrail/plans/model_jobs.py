@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from contrail.operators import modeling as ml
 from contrail.plans.weather_jobs import flight_weather_table
 from contrail.session import cut_lineage, cut_lineage_spread, scratch_path
-from contrail.sources.files import write_csv
+from contrail.sources.files import write_csv, write_parquet
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -124,6 +124,30 @@ def weather_cancel_forest(spark, root):
     return recipe_report(spark, root, "weather_cancel_forest")
 
 
+def score_unseen_flights_job(spark: SparkSession, root: str, model_path: str, output_path: str,
+                             recipe: str = "cancel_tree_depth10") -> DataFrame:
+    """Learn from all years but the latest, score the latest, and compare forecast and outcome by month.
+
+    Saves the fitted model and scores with the reloaded one; writes every scored
+    flight with its label, prediction and probabilities. Empty with one year only.
+    """
+    chosen, rows = ml.RECIPES[recipe], training_rows(spark, root)
+    latest = rows.agg(F.max("Year")).first()[0]
+    past, features = rows.where(F.col("Year") < F.lit(latest)), list(chosen.features)
+    if past.isEmpty():
+        return spark.createDataFrame([], "Year int, Month int, flights bigint, cancelled bigint, predicted bigint, "
+                                         "expected double, roc_auc double")
+    ml.fit(past, chosen, features).write().overwrite().save(model_path)
+    scored = ml.score(PipelineModel.load(model_path), rows.where(F.col("Year") == F.lit(latest)))
+    more = [f for f in features if f not in ("Year", "Month")]
+    write_parquet(scored.select(F.col("Year").cast("int"), F.col("Month").cast("int"), chosen.label, "prediction", "prob_0", "prob_1", *more), output_path)
+    return ml.forecast_by_month(spark.read.parquet(output_path), chosen.label)
+
+
+def score_unseen_flights(spark: SparkSession, root: str) -> DataFrame:
+    return score_unseen_flights_job(spark, root, scratch_path(spark, "past_model"), scratch_path(spark, "scored_flights"))
+
+
 def prediction_table(spark: SparkSession, root: str, recipe: str = "cancel_tree_balanced",
                      output_path: str | None = None) -> DataFrame:
     """Test rows of a recipe with actual label, prediction and class probabilities, as CSV."""

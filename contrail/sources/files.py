@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,11 +61,27 @@ def read_json_records(spark: SparkSession, paths, schema: StructType | str) -> D
     return spark.read.schema(schema).option("multiLine", True).json(paths)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.json(path)
+def write_json_arrays(records: DataFrame, files: DataFrame, by: list[str], path: str) -> None:
+    """Write one file per row of ``files``, each a JSON array of the records with equal values of ``by``.
+
+    Every file is streamed by one task, record by record, under a folder per value
+    of ``by``. A rerun replaces these folders and no others. Files without records
+    hold an empty array; NULL fields are written.
+    """
+    record = F.to_json(F.struct(*[c for c in records.columns if c not in by]), {"ignoreNullFields": "false"})
+    bracket = lambda place, sign: files.select(*by, F.lit(place).alias("place"), F.lit(sign).alias("value"))
+    lines = (bracket(0, "[").unionByName(records.select(*by, F.lit(1).alias("place"), record.alias("value")))
+             .unionByName(bracket(2, "]")))
+    in_order = Window.partitionBy(*by).orderBy("place", "value")
+    follows = (F.col("place") == 1) & (F.lag("place").over(in_order) == 1)
+    (lines.select(*by, F.when(follows, F.concat(F.lit(","), F.col("value"))).otherwise(F.col("value")).alias("value"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).text(path))
+
+
+def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """The files that ``write_json_arrays`` wrote, one row each, and their records."""
+    files = spark.read.text(path).where("value = '['").drop("value")
+    return files, read_json_records(spark, path, schema)
 
 
 def read_json_tuples(spark: SparkSession, path: str, names: list[str],
