@@ -130,13 +130,15 @@ def test_topic_model_laws(spark):
     docs = spark.createDataFrame(rows, "Code string, kind string, id string, content string")
     vocab = topics.corpus_vocabulary(docs, ["Code", "kind"], ["kind", "id"], 50)
     terms = [r.term for r in vocab.orderBy("term_index").collect()]
-    vectors = topics.tfidf_vectors(docs, vocab, ["Code", "kind"], ["kind", "id"], 50)
+    vectors = topics.with_tfidf_vectors(docs, vocab, ["Code", "kind"], 50)
+    lengths = {r.id: float(r.features.norm(2)) for r in vectors.collect()}
+    assert lengths.pop("e") == 0 and all(math.isclose(n, 1) for n in lengths.values())
     lda = topics.fit_lda(vectors, k=5)
-    described = topics.describe(lda, terms)
-    titles = [t for _, t, _ in described]
-    assert len(described) == 5 and len(set(titles)) == 5
+    keywords = topics.heaviest_terms(lda, terms)
+    titles = topics.unique_titles(keywords)
+    assert len(titles) == 5 and len(set(titles)) == 5
     weights = lda.topicsMatrix().toArray()
-    for topic_id, _, words in described:
+    for topic_id, words in enumerate(keywords):
         column = [weights[terms.index(w)][topic_id] for w in words]
         assert column == sorted(column, reverse=True)
     assigned = {r.id: r.topic_id for r in topics.dominant_topic(lda, vectors).collect()}
@@ -170,3 +172,9 @@ def test_topic_trend_by_month_matches_brute_force(spark):
     for key, (n, mean) in want.items():
         assert got[key][0] == n
         assert (got[key][1] is None and mean is None) or math.isclose(got[key][1], mean)
+
+
+def test_titles_come_from_the_first_keyword_that_has_one():
+    keywords = [["seat", "delay"], ["delay", "wait"], ["wait"], ["wait", "delay"], []]
+    assert topics.unique_titles(keywords, {"delay": "Delays"}) == ["Delays", "Delays_1", "wait", "Delays_3", "topic 4"]
+    assert topics.unique_titles(keywords, {}) == ["seat", "delay", "wait", "wait_3", "topic 4"]
