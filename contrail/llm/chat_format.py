@@ -27,8 +27,9 @@ LAYOUTS = {
     "turns": {"each": "turns", "role": "role", "text": "text"},
     "messages": {"each": "messages", "role": "role", "text": "content"},
     "conversations": {"each": "conversations", "role": "from", "text": "value", "roles": ROLES},
-    "instruction": {"fields": [("user", "instruction"), ("assistant", "output")]},
     "instruction_input": {"fields": [("system", "instruction"), ("user", "input"), ("assistant", "output")]},
+    "instruction": {"fields": [("user", "instruction"), ("assistant", "output")]},
+    "instruction_response": {"fields": [("user", "instruction"), ("assistant", "response")]},
     "prompt_response": {"fields": [("user", "prompt"), ("assistant", "response")]},
     "prompt_completion": {"fields": [("user", "prompt"), ("assistant", "completion")]},
     "question_answer": {"fields": [("user", "question"), ("assistant", "answer")]},
@@ -61,14 +62,22 @@ def fingerprint(found: set[str]) -> str:
 BY_FINGERPRINT = {fingerprint(_layout_paths(layout)): name for name, layout in LAYOUTS.items()}
 
 
+def layout_of(found: set[str]) -> str | None:
+    """The layout with just these fields or else, by the order of ``LAYOUTS``, the first one whose fields are all there."""
+    mark = fingerprint(found)
+    if mark not in BY_FINGERPRINT:
+        BY_FINGERPRINT[mark] = next((name for name, layout in LAYOUTS.items() if _layout_paths(layout) <= found), None)
+    return BY_FINGERPRINT[mark]
+
+
 def turns_of(record: object) -> tuple[str | None, list[tuple[str, str]]]:
     """The layout of a record, and its turns as (role, text); none if no layout fits."""
-    name = BY_FINGERPRINT.get(fingerprint(paths(record)))
+    name = layout_of(paths(record))
     if name is None:
         return None, []
     layout = LAYOUTS[name]
     if "each" in layout:
-        pairs = [(t.get(layout["role"]), t.get(layout["text"])) for t in record[layout["each"]]]
+        pairs = [(t.get(layout["role"]), t.get(layout["text"])) for t in record[layout["each"]] if isinstance(t, dict)]
         pairs = [(layout.get("roles", {}).get(role, role), text) for role, text in pairs]
     else:
         pairs = [(role, record[field]) for role, field in layout["fields"]]

@@ -46,6 +46,8 @@ GAZETTEER = ["api", "apikey", "auth", "bearer", "credential", "key", "passwd", "
 
 # Characters before a span that the labelers look at.
 CONTEXT = 24
+# Matches of a text that are placed together: an array that grows by one is copied each time.
+BLOCK = 256
 ROUNDS = 50
 VOTES = ["form", "word", "signs"]
 FEATURES = ["length", "digits", "letters"]
@@ -53,17 +55,25 @@ FEATURES = ["length", "digits", "letters"]
 
 def find(text: Column, pattern: str) -> Column:
     """All matches of a pattern: first code point, end, the match, and what stands before it."""
-    def place(s: Column) -> Column:
-        hits, parts = s["hits"], s["parts"]
-        empty = F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
+    empty = F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
 
-        def add(done: Column, i: Column) -> Column:
-            last = F.when(i > 0, F.element_at(done, -1)["end"]).otherwise(0)
+    def place(s: Column) -> Column:
+        hits, parts, n = s["hits"], s["parts"], F.size(s["hits"])
+        blocks = F.sequence(F.lit(0), F.floor((n - 1) / BLOCK).cast("int"))
+        numbers = lambda b: F.sequence(b * BLOCK, F.least(n, (b + 1) * BLOCK) - 1)
+        length = lambda b: F.aggregate(numbers(b), F.lit(0), lambda sum_, i: sum_ + F.length(parts[i]) + F.length(hits[i]))
+        # Where each block of matches begins; matches are then placed within their block.
+        begins = F.aggregate(blocks, F.array(F.lit(0)), lambda done, b: F.concat(done, F.array(F.element_at(done, -1) + length(b))))
+
+        def add(done: Column, i: Column, begin: Column) -> Column:
+            last = F.when(F.size(done) > 0, F.element_at(done, -1)["end"]).otherwise(begin)
             return let(last + F.length(parts[i]), lambda start: F.concat(done, F.array(F.struct(
                 start.alias("start"), (start + F.length(hits[i])).alias("end"), hits[i].alias("found"),
                 F.right(parts[i], F.lit(CONTEXT)).alias("before")))))
 
-        return F.when(F.size(hits) > 0, F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), empty, add)).otherwise(empty)
+        placed = let(begins, lambda begin: F.flatten(F.transform(blocks, lambda b: F.aggregate(
+            numbers(b), empty, lambda done, i: add(done, i, begin[b])))))
+        return F.when(n > 0, placed).otherwise(empty)
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda hits: let(F.struct(
         hits.alias("hits"), F.when(F.size(hits) > 0, F.split(text, pattern, -1)).alias("parts")), place))

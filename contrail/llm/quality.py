@@ -20,9 +20,8 @@ from contrail.sources.tables import table_path
 # Words of a passage.
 PASSAGE_WORDS = 100
 
-# Labelled documents that a model is fitted on at most, and passages of each of these.
+# Labelled documents that a model is fitted on at most; all their passages are used.
 TRAINING_DOCUMENTS = 4000
-TRAINING_PASSAGES = 32
 
 # Kinds of characters: a byte's kind is the number of the group that holds it.
 KINDS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\r\x0b\x0c", "\n",
@@ -161,8 +160,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, name: str = "doc_id", text:
     """Fit a model on at most ``most`` labelled documents, chosen by a hash of their id.
 
     Labels other than 0 and 1, and ids without a document, are left out. Returns
-    None if no labelled document is left. Of each text, up to
-    ``TRAINING_PASSAGES`` evenly spaced passages are learned from.
+    None if no labelled document is left.
     """
     chosen = (labels.where(F.col(label).isin(0, 1)).groupBy(name).agg(F.max(label).cast("int").alias("_label"))
               .orderBy(F.xxhash64(name), name).limit(most))
@@ -171,9 +169,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, name: str = "doc_id", text:
 
     def work(texts: pa.Array) -> dict[str, list]:
         x, before = encode_passages(texts)
-        picked = [np.unique(np.linspace(a, b - 1, min(b - a, TRAINING_PASSAGES)).astype(int))
-                  for a, b in zip(before, before[1:])]
-        return {"passages": [[x[i].tobytes() for i in rows] for rows in picked]}
+        return {"passages": [[row.tobytes() for row in x[a:b]] for a, b in zip(before, before[1:])]}
 
     found = map_texts(rows, text, fields, work, ["_label"]).collect()
     if not found:

@@ -40,3 +40,12 @@ def test_records_and_tables(spark):
     assert found[1].turns_sha256 == digest("user\n\nassistant\nb\n\nx\nassistant\nñ\n")
     assert (found[1].loss_chars, found[1].loss_sha256, found[2].loss_chars) == (2, digest("bñ"), 0)
     assert formatted_conversations(table.limit(0)).count() == 0
+
+
+def test_records_with_fields_of_several_layouts():
+    """Made-up records: turns win over single fields, and other fields don't matter."""
+    said = [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}, "x"]
+    assert turns_of({"prompt": "p", "messages": said}) == ("messages", [("user", "a"), ("assistant", "b")])
+    assert turns_of({"instruction": "i", "response": "r"}) == ("instruction_response", [("user", "i"), ("assistant", "r")])
+    assert turns_of({"instruction": "i", "input": "n", "output": "o", "response": "r", "id": 1})[0] == "instruction_input"
+    assert turns_of({"prompt": "p", "messages": []}) == turns_of({"prompt": "p"}) == (None, [])

@@ -78,3 +78,10 @@ def test_skipped_elements_and_long_values_end_where_they_should():
 def test_long_values_take_linear_time():
     for html in ["<a x=\">\" " * 50000, f"<a x='{'y' * 6000}>' " * 500, "<a x='" + "\">" * 100000]:
         parse_page(html)
+
+
+def test_long_attributes_after_another_block():
+    wide, many = f'<img alt="{"x" * 301}">', "<img " + " ".join(f'a{i}="1"' for i in range(20)) + ">"
+    srcset = '<img srcset="' + ", ".join(f"/p/{i}.jpg {i}w" for i in range(90)) + '">'
+    for tag in (wide, many, srcset, wide.replace("img", "div") + "</div>"):
+        assert main_text(f"<p>a</p>{tag}<p>b</p><ul><li>c{tag}<li>d</ul>", None) == "a b c d"

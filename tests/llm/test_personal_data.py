@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from contrail.llm.personal_data import personal_spans
 
@@ -53,3 +54,13 @@ def test_credentials_are_added_and_prose_is_not(spark):
     assert all(got[i] == [("secret", 22, 62)] for i in range(60))
     assert not any(got[100 + i] for i in range(60))
     assert personal_spans(df.limit(0)).count() == 0
+
+
+def test_a_text_of_many_numbers_takes_seconds(spark):
+    text = "4111 1111 1111 1111, é 127.0.0.1; " * 50_000
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    begun = time.monotonic()
+    base = personal_spans(df).select("base").first().base
+    assert time.monotonic() - begun < 60
+    assert [tuple(s)[:3] for s in (base[0], base[1], base[-1])] == [(0, 2, 19), (23, 1, 32), (len(text) - 34 + 23, 1, len(text) - 2)]
+    assert len(base) == 100_000
