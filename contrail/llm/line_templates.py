@@ -10,8 +10,8 @@ A template that recurs across documents is boilerplate and its lines are dropped
 Copies of a document, exact or near, are no evidence for that. Equal texts
 count once. Of every text a sample of its runs of three words is kept, and of the
 texts that hold a template, those that have most of their sample outside that line
-from the same earlier text count as one. Other boilerplate in a text does not make
-it a copy as long as most of its words are its own.
+from earlier texts count as the one of these that they share most with. Other
+boilerplate in a text does not make it a copy as long as most of its words are its own.
 """
 
 from __future__ import annotations
@@ -97,12 +97,13 @@ def _in_several(rows: DataFrame, value: str) -> DataFrame:
     return held.where("first != last").select(value, "first")
 
 
-def _first_holders(texts: DataFrame) -> DataFrame:
-    """For every text, the first text that holds each of its sampled runs, and the run's line; in order."""
+def _shared_runs(texts: DataFrame) -> DataFrame:
+    """Sampled runs of every line: how many (``n``), how many an earlier text holds (``o``), and the text that
+    holds most of these first (``g``)."""
     runs = cut_lineage(texts.select("key", F.explode("runs").alias("x")).select("key", "x.run", "x.at").distinct())
     known = runs.join(small_side(cut_lineage(_in_several(runs, "run"))), "run", "left")
-    return known.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(
-        F.coalesce("first", "key.h").alias("first"), "at"))).alias("holders"))
+    other = F.when(F.col("first") != F.col("key.h"), F.col("first"))
+    return known.groupBy("key", "at").agg(F.count("*").alias("n"), F.count(other).alias("o"), F.mode(other, True).alias("g"))
 
 
 def _texts_needed(fixed: Column, fewest: int) -> Column:
@@ -125,12 +126,15 @@ def boilerplate_lines(docs: DataFrame, text: str = "text", fewest: int = FEWEST_
     places = texts.select("key", F.explode("lines").alias("x")).select(
         "key", "x.at", "x.fixed", F.explode("x.keys").alias("template"))
     places = cut_lineage(places.join(small_side(cut_lineage(_in_several(places, "template"))).select("template"), "template").distinct())
-    lines = places.groupBy("key", "at").agg(F.first("fixed").alias("fixed"), F.collect_list("template").alias("templates"))
-    told = lines.join(_first_holders(texts.join(places.select("key").distinct(), "key", "left_semi")), "key")
-    outside = F.filter("holders", lambda x: x["at"] != F.col("at"))
-    # A text is the last holder of its own runs: the middle one is itself unless most are from earlier texts.
-    same = let(outside, lambda o: F.get(o, F.floor(F.size(o) / 2).cast("int"))["first"])
-    unrelated = told.select("fixed", same.alias("same"), F.explode("templates").alias("template"))
+    lines = cut_lineage(_shared_runs(texts.join(places.select("key").distinct(), "key", "left_semi")))
+    whole_text = lines.groupBy("key").agg(F.sum("n").alias("all"), F.sum("o").alias("shared"), F.mode("g", True).alias("g"))
+    told = places.join(whole_text, "key", "left").join(lines.drop("g"), ["key", "at"], "left")
+    # What a text shares outside the line decides: if it is most of it, the text counts as the earlier one.
+    # Texts with nothing outside the line count as one.
+    outside = F.col("all") - F.coalesce("n", F.lit(0))
+    copied = 2 * (F.col("shared") - F.coalesce("o", F.lit(0))) > outside
+    same = F.when(outside > 0, F.when(copied, F.col("g")).otherwise(F.col("key.h")))
+    unrelated = told.select("template", "fixed", same.alias("same"))
     common = (unrelated.groupBy("template", "same").agg(F.min("fixed").alias("fixed"))
               .groupBy("template").agg(F.count("*").alias("n"), F.min("fixed").alias("fixed"))
               .where(F.col("n") >= _texts_needed(F.col("fixed"), fewest)).select("template"))
