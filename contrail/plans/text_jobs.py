@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import forum, reviews, text
+from contrail.session import cut_lineage
 from contrail.sources.tables import read_table
 
 
@@ -81,7 +82,7 @@ def tfidf_vocabulary(spark: SparkSession, root: str, max_features: int = 50) ->
 
 
 def tfidf_weights(spark: SparkSession, root: str, max_features: int = 50) -> DataFrame:
-    docs = stemmed_documents(spark, root).persist()
+    docs = cut_lineage(stemmed_documents(spark, root))
     return text.tfidf_weights(docs, text.tfidf_vocabulary(docs, max_features))
 
 
