@@ -17,7 +17,7 @@ from contrail.operators.flights import missing_origins
 from contrail.schemas import FLIGHT_WEATHER, WEATHER_MEASURES
 from contrail.session import small_side
 
-# Hand-checked coordinates, as (latitude, longitude), for origins absent from the gazetteer.
+# Given coordinates, as (latitude, longitude), for origins absent from the gazetteer.
 COORDINATE_OVERRIDES = {
     "EAR": (40.7270, -99.0068),
     "IFP": (35.1574, -114.5593),
