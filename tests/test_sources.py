@@ -6,11 +6,13 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from contrail.operators.flights import disrupted_flights
 from contrail.operators.forum import incomplete_rows
 from contrail.plans.weather_jobs import weather_json_to_parquet_job
 from contrail.sources.files import (read_csv, read_json_records, read_json_tuples, read_parquet,
-                                    write_csv, write_parquet)
+                                    write_csv, write_parquet, write_parquet_files)
 
 
 def _tmp():
@@ -76,3 +78,15 @@ def test_incomplete_rows_and_disrupted_kinds(spark, small):
     counts = {k: disrupted_flights(flights, k).count()
               for k in ("cancelled", "coded", "weather", "diverted")}
     assert counts["weather"] <= counts["coded"] <= counts["cancelled"]
+
+
+def test_a_fixed_number_of_files_takes_whole_pieces(spark, tmp_path):
+    df = spark.range(0, 1200, 1, 12).selectExpr("id", "id div 100 AS piece")
+    for files in (2, 9):
+        out = str(tmp_path / f"out{files}")
+        write_parquet_files(df, out, files, str(tmp_path / f"parts{files}"))
+        held = spark.read.parquet(out).withColumn("file", F.input_file_name())
+        assert held.select("id").distinct().count() == held.count() == 1200
+        assert held.select("file").distinct().count() == files
+        if files == 2:
+            assert held.select("file", "piece").distinct().count() == 12
