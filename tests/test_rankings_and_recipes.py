@@ -56,3 +56,9 @@ def test_reports_of_recipes_add_up(spark, small, name):
     assert report["macro avg"].f1 == pytest.approx((report["0"].f1 + report["1"].f1) / 2)
     if "roc_auc" in report:
         assert 0 <= report["roc_auc"].f1 <= 1
+
+
+def test_predictions_are_made_once(spark, small):
+    fitted = model_jobs.fit_recipe(spark, small, "cancel_tree_balanced")
+    assert "UDF" not in fitted.scored_test._jdf.queryExecution().optimizedPlan().toString()
+    assert fitted.scored_test.count() == fitted.test.count() > 0
