@@ -62,3 +62,9 @@ def test_predictions_are_made_once(spark, small):
     fitted = model_jobs.fit_recipe(spark, small, "cancel_tree_balanced")
     assert "UDF" not in fitted.scored_test._jdf.queryExecution().optimizedPlan().toString()
     assert fitted.scored_test.count() == fitted.test.count() > 0
+
+
+def test_forests_use_few_partitions(spark, small):
+    fitted = model_jobs.fit_recipe(spark, small, "weather_delay_forest")
+    assert fitted.train.rdd.getNumPartitions() == model_jobs.FOREST_PARTITIONS
+    assert fitted.scored_test.rdd.getNumPartitions() <= model_jobs.FOREST_PARTITIONS
